@@ -42,8 +42,8 @@ class Inputs:
     def bound(self, name: str) -> int:
         return self.tables.row_count(name)
 
-    def shark_names(self) -> DataFrame:
-        return extract.shark_taxon_names(self.tables.sciname_metadata)
+    def shark_names(self, distinct: bool = False) -> DataFrame:
+        return extract.shark_taxon_names(self.tables.sciname_metadata, distinct=distinct)
 
     def extract(self) -> DataFrame:
         return extract.extract_flows(
@@ -78,6 +78,7 @@ class Inputs:
             self.tables.taxonomy,
             landings_bound=self.bound("landings"),
             taxonomy_bound=self.bound("taxonomy"),
+            checkpoint=True,
         )
 
 
@@ -86,7 +87,7 @@ class Inputs:
 
 def shark_taxon_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Taxon names counted as sharks, rays and chimaeras."""
-    return Inputs(spark, tables_dir).shark_names()
+    return Inputs(spark, tables_dir).shark_names(distinct=True)
 
 
 def extract_shark_consumption_flows(spark: SparkSession, tables_dir: str) -> DataFrame:

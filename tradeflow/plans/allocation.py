@@ -37,6 +37,7 @@ from tradeflow.constants import (
     UNKNOWN_SOURCE,
 )
 from tradeflow.functions.joins import broadcast_if_bounded
+from tradeflow.session import ensure_checkpoint_dir
 
 S = "source_country_iso3c"
 T = "consumption_live_t"
@@ -90,9 +91,13 @@ def normalize_taxonomy(
 def _landings_ledger_flagged(
     landings: DataFrame, taxa: DataFrame, min_t: float, taxa_bound: int | None
 ) -> DataFrame:
+    # Hash-partitioning the (fixed-size) landings by producer before the aggregate lets the
+    # same exchange serve the aggregate and every later window over (producer, rank).
     summed = (
         landings.where(F.col("landings") >= F.lit(float(min_t)))
-        .groupBy(F.col("country").alias(S), F.lower("species").alias("sciname"))
+        .select(F.col("country").alias(S), F.lower("species").alias("sciname"), "landings")
+        .repartition(S)
+        .groupBy(S, "sciname")
         .agg(F.sum("landings").alias("landings"))
     )
     ranks = broadcast_if_bounded(taxa.withColumn("_in_taxonomy", F.lit(True)), taxa_bound)
@@ -160,14 +165,33 @@ class Allocation:
         min_landings_t: float = MIN_LANDINGS_T,
         landings_bound: int | None = None,
         taxonomy_bound: int | None = None,
+        checkpoint: bool = False,
     ):
-        self.flows = flows
+        self.checkpoint = checkpoint
+        self._flows = flows
         self.eps = float(eps)
         self.taxa = normalize_taxonomy(taxonomy)
         self.taxa_bound = taxonomy_bound
         self.ledger_bound = landings_bound
         self._ledger = _landings_ledger_flagged(landings, self.taxa, min_landings_t, taxonomy_bound)
 
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """With ``checkpoint``, materialise ``df`` in the session's checkpoint folder.
+
+        This cuts the lineage at the hand-off points of the allocation (the mean flows and
+        the cascaded ledger): a lost executor then recomputes from the saved copy, and the
+        plans built on top stay small for the optimizer.
+        """
+        if not self.checkpoint:
+            return df
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+
+    @cached_property
+    def flows(self) -> DataFrame:
+        """The mean annual flows being allocated (materialised on first use with ``checkpoint``)."""
+        return self._cut(self._flows)
+
     def _bounded(self, df: DataFrame, per_ledger_row: int) -> DataFrame:
         bound = None if self.ledger_bound is None else per_ledger_row * self.ledger_bound
         return broadcast_if_bounded(df, bound)
@@ -179,60 +203,53 @@ class Allocation:
 
     @cached_property
     def _flow_totals(self) -> DataFrame:
-        """Flow tonnes per (producer, name), only for names the ledger can ask about: its
-        own species (when in the taxonomy) and its rank values.  At most five rows per
-        ledger row, so it is broadcast to the cascade."""
-        keys = (
-            self._ledger.select(
-                S,
-                F.explode(
-                    F.array(
-                        F.when(F.col("_in_taxonomy"), F.col("sciname")),
-                        *[F.col(rank) for _, rank in LEVELS],
-                    )
-                ).alias("sciname"),
-            )
-            .where(F.col("sciname").isNotNull())
-            .distinct()
-        )
+        """Per producer, a map from name to flow tonnes, only for names the ledger can ask
+        about: its own species (when in the taxonomy) and its rank values.  The map holds
+        at most five entries per ledger row of the producer, so the table is broadcast to
+        the cascade."""
+        keys = self._ledger.select(
+            S,
+            F.explode(
+                F.array(F.when(F.col("_in_taxonomy"), F.col("sciname")), *[F.col(rank) for _, rank in LEVELS])
+            ).alias("sciname"),
+        ).where(F.col("sciname").isNotNull())
         totals = self.flows.groupBy(S, "sciname").agg(F.sum(T).alias("_t"))
         totals = totals.join(self._bounded(keys, 5), [S, "sciname"], "left_semi")
-        return self._bounded(totals, 5)
-
-    def _lookup(self, led: DataFrame, name_col: str, out: str) -> DataFrame:
-        """Left-join the flow total of (producer, ``name_col``) as column ``out``."""
-        ft = self._flow_totals.select(
-            F.col(S).alias("_k_s"), F.col("sciname").alias("_k_n"), F.col("_t").alias(out)
-        )
-        return led.join(ft, (led[S] == ft["_k_s"]) & (led[name_col] == ft["_k_n"]), "left").drop(
-            "_k_s", "_k_n"
+        per_source = totals.groupBy(S).agg(
+            F.map_from_entries(F.collect_list(F.struct("sciname", "_t"))).alias("_ft")
         )
+        return self._bounded(per_source, 1)
 
     @cached_property
     def wide_ledger(self) -> DataFrame:
         """One row per species-level ledger row with its remaining landings after each level
         (``_r0`` species ... ``_r4`` class; NULL once exhausted) and its weight within its
-        parent at each level below species (``_p1`` genus ... ``_p4`` class)."""
+        parent at each level below species (``_p1`` genus ... ``_p4`` class).
+
+        The ledger arrives hash-partitioned by producer, so the four windows over
+        (producer, rank) and the broadcast lookup of flow totals add no shuffle.
+        """
         eps = F.lit(self.eps)
-        led = self._ledger.repartition(S)
-        led = self._lookup(led, "sciname", "_t0")
-        deducted = F.col("landings") - F.when(F.col("_in_taxonomy"), F.coalesce("_t0", F.lit(0.0))).otherwise(
-            F.lit(0.0)
-        )
-        led = led.withColumn("_r0", deducted).where(F.col("_r0") > eps).drop("_t0")
-        prev = "_r0"
+        zero = F.lit(0.0)
+        led = self._ledger.join(self._flow_totals, S, "left")
+        base = [S, "sciname", *RANKS]
+
+        def total(name: F.Column) -> F.Column:
+            return F.coalesce(F.element_at(F.col("_ft"), name), zero)
+
+        species_t = F.when(F.col("_in_taxonomy") & F.col("_ft").isNotNull(), total(F.col("sciname"))).otherwise(zero)
+        led = led.select(*base, "_ft", (F.col("landings") - species_t).alias("_r0")).where(F.col("_r0") > eps)
+        done = ["_r0"]
         for i, (_, rank) in enumerate(LEVELS, start=1):
-            parent_total = F.sum(prev).over(Window.partitionBy(S, rank))
-            led = led.withColumn(
-                f"_p{i}", F.when(F.col(rank).isNotNull() & F.col(prev).isNotNull(), F.col(prev) / parent_total)
-            )
-            led = self._lookup(led, rank, f"_t{i}")
-            left = F.col(prev) - F.coalesce(F.col(f"_t{i}"), F.lit(0.0)) * F.col(f"_p{i}")
-            led = led.withColumn(
-                f"_r{i}", F.when(F.col(rank).isNull(), F.col(prev)).when(left > eps, left)
-            ).drop(f"_t{i}")
-            prev = f"_r{i}"
-        return led
+            prev = F.col(f"_r{i - 1}")
+            rank_col = F.col(rank)
+            prop = F.when(rank_col.isNotNull() & prev.isNotNull(), prev / F.sum(prev).over(Window.partitionBy(S, rank)))
+            handed = F.when(F.col("_ft").isNotNull() & rank_col.isNotNull(), total(rank_col)).otherwise(zero)
+            led = led.select("*", prop.alias(f"_p{i}"))
+            left = prev - handed * F.col(f"_p{i}")
+            led = led.select("*", F.when(rank_col.isNull(), prev).when(left > eps, left).alias(f"_r{i}"))
+            done += [f"_p{i}", f"_r{i}"]
+        return self._cut(led.select(*base, *done))
 
     @cached_property
     def species_level_ledger(self) -> DataFrame:
@@ -332,7 +349,7 @@ class Allocation:
         names = self._level_names
         candidates = self.flows.join(names, self.flows["sciname"] == names["_name"], "inner").drop("_name")
         alive = self._bounded(
-            self.weights.select("level", F.col(S).alias("_a_s"), F.col("parent").alias("_a_p")).distinct(), 4
+            self.weights.select("level", F.col(S).alias("_a_s"), F.col("parent").alias("_a_p")), 4
         )
         cond = (
             (candidates["level"] == alive["level"])

@@ -29,22 +29,30 @@ def shark_taxon_names(
     sciname_metadata: DataFrame,
     superclass: str = SHARK_SUPERCLASS,
     extra: Iterable[str] = SHARK_EXTRA_NAMES,
+    *,
+    distinct: bool = True,
 ) -> DataFrame:
-    """Distinct names whose ``Superclass`` equals ``superclass`` exactly, plus ``extra``."""
+    """Names whose ``Superclass`` equals ``superclass`` exactly, plus ``extra``.
+
+    With ``distinct=False`` a name may appear twice, which is all a semi join needs and
+    saves a shuffle.
+    """
     spark = sciname_metadata.sparkSession
     picked = sciname_metadata.where(F.col("Superclass") == F.lit(superclass)).select("sciname")
     extras = spark.createDataFrame([(name,) for name in extra], "sciname string")
-    return picked.unionByName(extras).distinct()
+    names = picked.unionByName(extras)
+    return names.distinct() if distinct else names
 
 
 def genus_group_names(sciname_metadata: DataFrame, genera: Iterable[str] = GENUS_GROUP) -> DataFrame:
-    """Names (species and the genus names themselves) whose ``Genus`` is one of ``genera``."""
-    return sciname_metadata.where(F.col("Genus").isin(*list(genera))).select("sciname").distinct()
+    """Names (species and the genus names themselves) whose ``Genus`` is one of ``genera``;
+    meant for semi joins, so repeated names are not removed."""
+    return sciname_metadata.where(F.col("Genus").isin(*list(genera))).select("sciname")
 
 
 def skate_names(sciname_metadata: DataFrame, pattern: str = SKATE_PATTERN) -> DataFrame:
-    """Names whose common name contains ``pattern`` (case-sensitive)."""
-    return sciname_metadata.where(F.col("common_name").contains(pattern)).select("sciname").distinct()
+    """Names whose common name contains ``pattern`` (case-sensitive); meant for semi joins."""
+    return sciname_metadata.where(F.col("common_name").contains(pattern)).select("sciname")
 
 
 def consistent_hs_series(

@@ -39,9 +39,22 @@ def conform(df: DataFrame, schema: StructType, name: str = "table") -> DataFrame
     return df.select(*cols, *extras)
 
 
+_FILE_SCHEMAS: dict[tuple[str, str], StructType] = {}
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, name: str = "table") -> DataFrame:
-    """Read a Parquet table at ``path`` and conform it to ``schema``."""
-    return conform(spark.read.parquet(path), schema, name)
+    """Read a Parquet table at ``path`` and conform it to ``schema``.
+
+    The file schema is inferred from the Parquet footers on the first read of a path in a
+    session and reused afterwards, so later reads skip the inference.
+    """
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _FILE_SCHEMAS:
+        df = spark.read.parquet(path)
+        _FILE_SCHEMAS[key] = df.schema
+    else:
+        df = spark.read.schema(_FILE_SCHEMAS[key]).parquet(path)
+    return conform(df, schema, name)
 
 
 class Tables:
