@@ -58,6 +58,9 @@ CASES = {
     "resolved_exporter_ranking": (catalog.resolved_exporter_ranking, resolved_sql.RESOLVED_EXPORTER_RANKING),
     "resolved_skate_rankings": (catalog.resolved_skate_rankings, resolved_sql.RESOLVED_SKATE_RANKINGS),
     "resolved_silky_rankings": (catalog.resolved_silky_rankings, resolved_sql.RESOLVED_SILKY_RANKINGS),
+    "resolved_genus_group_rankings": (
+        catalog.resolved_genus_group_rankings, resolved_sql.RESOLVED_GENUS_GROUP_RANKINGS),
+    "resolved_case_study_links": (catalog.resolved_case_study_links, resolved_sql.RESOLVED_CASE_STUDY_LINKS),
     "retained_vs_exported": (catalog.retained_vs_exported, resolved_sql.RETAINED_VS_EXPORTED),
     "score_status": (catalog.score_status, risk_sql.SCORE_STATUS),
     "status_rankings": (catalog.status_rankings, risk_sql.STATUS_RANKINGS),

@@ -540,6 +540,29 @@ def resolved_skate_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolved.resolved_skate_rankings(alloc.disaggregated, alloc.taxa, taxa_bound=inp.bound("taxonomy"))
 
 
+def resolved_genus_group_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top species and consumers of the four small-shark genera in the allocated flows."""
+    inp = Inputs(spark, tables_dir)
+    names = extract.genus_group_names(inp.tables.sciname_metadata)
+    return resolved.resolved_genus_group_rankings(
+        inp.allocation().disaggregated, names, names_bound=inp.bound("sciname_metadata")
+    )
+
+
+def resolved_case_study_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Species -> producer -> consumer links of allocated skate, four-genera and traded
+    silky-shark flows."""
+    inp = Inputs(spark, tables_dir)
+    alloc = inp.allocation()
+    return resolved.resolved_case_study_links(
+        alloc.disaggregated,
+        alloc.taxa,
+        extract.genus_group_names(inp.tables.sciname_metadata),
+        taxa_bound=inp.bound("taxonomy"),
+        names_bound=inp.bound("sciname_metadata"),
+    )
+
+
 def resolved_silky_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silky-shark allocated tonnes by name, consumer and producer."""
     return resolved.resolved_silky_rankings(_resolved(spark, tables_dir))

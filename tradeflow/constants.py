@@ -81,6 +81,11 @@ TRADE_LINK_STAGES: tuple[tuple[str, str], ...] = (
     ("source_country_iso3c", "Producer"),
     ("consumer_iso3c", "Consumer"),
 )
+SPECIES_LINK_STAGES: tuple[tuple[str, str], ...] = (
+    ("sciname", "Species"),
+    ("source_country_iso3c", "Producer"),
+    ("consumer_iso3c", "Consumer"),
+)
 STATUS_LINK_STAGES: tuple[tuple[str, str], ...] = (
     ("status", "RL Cat"),
     ("source_country_iso3c", "Source"),

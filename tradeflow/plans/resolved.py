@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.constants import DOMESTIC, RAJIFORMES, SILKY_SHARK
+from tradeflow.constants import DOMESTIC, RAJIFORMES, SILKY_SHARK, SPECIES_LINK_STAGES
 from tradeflow.functions.columns import is_foreign
 from tradeflow.functions.joins import broadcast_if_bounded
+from tradeflow.operators.links import flow_links
 from tradeflow.operators.ranking import top_n_breakdown
 
 S = "source_country_iso3c"
@@ -67,6 +68,56 @@ def resolved_skate_rankings(
     return _by_groups(rows, [("sciname", "sciname"), ("consumer", "consumer_iso3c")], n)
 
 
+def resolved_genus_group_rankings(
+    resolved: DataFrame, names: DataFrame, n: int = 20, *, names_bound: int | None = None
+) -> DataFrame:
+    """Top species and top consumers of a name group (the four small-shark genera) in the
+    allocated flows, by channel."""
+    keyed = broadcast_if_bounded(names.select(F.col("sciname").alias("_name")), names_bound)
+    rows = resolved.join(keyed, resolved["sciname"] == keyed["_name"], "left_semi")
+    return _by_groups(rows, [("sciname", "sciname"), ("consumer", "consumer_iso3c")], n)
+
+
+def resolved_case_study_links(
+    resolved: DataFrame,
+    taxa: DataFrame,
+    genus_group: DataFrame,
+    *,
+    silky: str = SILKY_SHARK,
+    cutoff: float = 0.03,
+    taxa_bound: int | None = None,
+    names_bound: int | None = None,
+) -> DataFrame:
+    """Species -> producer -> consumer links of the allocated flows for three case studies
+    (``taxa`` has one row per name; repeated group names are removed before the join):
+    ``skates`` (rajiformes after the fold), ``genus_group`` (the given names) and
+    ``silky`` (non-domestic flows only), each with its own node cutoff."""
+    skates = broadcast_if_bounded(
+        taxa.where(F.col("Order") == F.lit(RAJIFORMES)).select(F.col("sciname").alias("_sk")), taxa_bound
+    )
+    group = broadcast_if_bounded(genus_group.select(F.col("sciname").alias("_gg")), names_bound)
+    flagged = (
+        resolved.join(skates, resolved["sciname"] == skates["_sk"], "left")
+        .join(group.dropDuplicates(), F.col("sciname") == group["_gg"], "left")
+    )
+    tagged = flagged.select(
+        "*",
+        F.explode(
+            F.array_compact(
+                F.array(
+                    F.when(F.col("_sk").isNotNull(), F.lit("skates")),
+                    F.when(F.col("_gg").isNotNull(), F.lit("genus_group")),
+                    F.when(
+                        (F.col("sciname") == F.lit(silky)) & (F.col("consumption_source") != F.lit(DOMESTIC)),
+                        F.lit("silky"),
+                    ),
+                )
+            )
+        ).alias("variant"),
+    )
+    return flow_links(tagged, SPECIES_LINK_STAGES, cutoff=cutoff, by=["variant"])
+
+
 def resolved_silky_rankings(resolved: DataFrame, n: int = 20, name: str = SILKY_SHARK) -> DataFrame:
     """Silky-shark allocated tonnes ranked by name, consumer and producer, by channel."""
     rows = resolved.where(F.col("sciname") == F.lit(name))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the analyses of the resolved flows."""
 
-from tradeflow.operators.reference_sql import top_n_sql
+from tradeflow.operators.reference_sql import links_sql, top_n_sql
 from tradeflow.plans.allocation_sql import RESOLVED_CTES
 
 RESOLVED_SPECIES_RANKING = top_n_sql(
@@ -40,3 +40,23 @@ SELECT sciname,
   sum(CASE WHEN consumption_source IS NULL OR (consumption_source <> 'domestic'
            AND NOT contains(consumption_source, 'foreign')) THEN consumption_live_t ELSE 0.0 END) AS unclassified
 FROM resolved GROUP BY sciname"""
+
+_GENUS_GROUP_ROWS = (
+    ", gg_rows AS (SELECT * FROM resolved WHERE sciname IN (SELECT sciname FROM sciname_metadata "
+    "WHERE Genus IN ('galeorhinus', 'squalus', 'scyliorhinus', 'mustelus')))"
+)
+
+RESOLVED_GENUS_GROUP_RANKINGS = top_n_sql(
+    "SELECT 'sciname' AS by, sciname AS g, * FROM gg_rows UNION ALL "
+    "SELECT 'consumer', consumer_iso3c, * FROM gg_rows",
+    "g", "consumption_source", n=20, by=("by",), ctes=RESOLVED_CTES + _GENUS_GROUP_ROWS,
+)
+
+RESOLVED_CASE_STUDY_LINKS = links_sql(
+    "SELECT 'skates' AS variant, * FROM resolved WHERE sciname IN (SELECT sciname FROM taxa WHERE ord = 'rajiformes') "
+    "UNION ALL SELECT 'genus_group', * FROM gg_rows "
+    "UNION ALL SELECT 'silky', * FROM resolved WHERE sciname = 'carcharhinus falciformis' "
+    "AND consumption_source <> 'domestic'",
+    (("sciname", "Species"), ("source_country_iso3c", "Producer"), ("consumer_iso3c", "Consumer")),
+    cutoff=0.03, by=("variant",), ctes=RESOLVED_CTES + _GENUS_GROUP_ROWS,
+)
