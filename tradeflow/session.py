@@ -51,15 +51,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Deterministic output folder of ``job`` run over ``tables_dir``.
+    """Output folder of ``job`` run over ``tables_dir`` in this application.
 
     The root is ``spark.tradeflow.output.dir`` when set, else a ``tradeflow-output``
-    folder in the checkpoint folder.  The same job over the same input always writes to
-    the same folder, so a rerun after a failure overwrites instead of appending.
+    folder in the checkpoint folder.  Each application writes to its own folder, named by
+    its application id: a job run twice in one application replaces its own earlier
+    output, and a rerun after a stop starts a fresh folder instead of appending to the
+    partial files of the stopped run.  Nothing written by another run is removed.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(
         checkpoint_dir(spark), "tradeflow-output"
     )
     token = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
     name = tables_dir.rstrip("/").rsplit("/", 1)[-1] or "tables"
-    return os.path.join(root, f"{name}-{token}", job)
+    app = spark.sparkContext.applicationId
+    return os.path.join(root, f"{name}-{token}", job, app)
