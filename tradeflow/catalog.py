@@ -12,12 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.constants import (
-    FOREIGN,
-    FOREIGN_STEP_2,
-    STATUS_LINK_STAGES,
-    TRADE_LINK_STAGES,
-)
+from tradeflow.constants import FOREIGN, FOREIGN_STEP_2, TRADE_LINK_STAGES
 from tradeflow.functions.columns import collapse_channel, is_foreign
 from tradeflow.operators.links import flow_links as _flow_links
 from tradeflow.operators.ranking import top_n_breakdown as _top_n_breakdown

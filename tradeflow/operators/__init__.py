@@ -3,6 +3,7 @@
 from tradeflow.operators.links import flow_links
 from tradeflow.operators.ranking import ascending_position, top_n_breakdown
 from tradeflow.operators.series import series_by_category, series_faceted, top_values
+from tradeflow.operators.stack import stack_variants
 from tradeflow.operators.trend import local_quadratic_trend
 
 __all__ = [
@@ -11,6 +12,7 @@ __all__ = [
     "local_quadratic_trend",
     "series_by_category",
     "series_faceted",
+    "stack_variants",
     "top_n_breakdown",
     "top_values",
 ]

@@ -10,25 +10,12 @@ from tradeflow.functions.columns import is_foreign
 from tradeflow.functions.joins import broadcast_if_bounded
 from tradeflow.operators.links import flow_links
 from tradeflow.operators.ranking import top_n_breakdown
+from tradeflow.operators.stack import stack_variants
 
 S = "source_country_iso3c"
 T = "consumption_live_t"
 
 
-def _variants(rows: DataFrame, name: str, variants: list[tuple[str, dict[str, F.Column]]]) -> DataFrame:
-    """Stack ``rows`` once per variant, tagging each copy and adding the variant's columns.
-
-    One scan feeds every variant; a ranking with ``by=[name]`` then ranks each copy
-    separately.
-    """
-    cols = sorted({c for _, extra in variants for c in extra})
-    entries = [
-        F.struct(F.lit(tag).alias(name), *[extra.get(c, F.lit(None)).cast("string").alias(c) for c in cols])
-        for tag, extra in variants
-    ]
-    return rows.select("*", F.inline(F.array(*entries)))
-
-
 def ranking_by_channel(resolved: DataFrame, group: str, n: int) -> DataFrame:
     """Top ``n`` values of ``group`` by allocated tonnes, split by channel as stored."""
     return top_n_breakdown(resolved, group, "consumption_source", n=n)
@@ -36,7 +23,7 @@ def ranking_by_channel(resolved: DataFrame, group: str, n: int) -> DataFrame:
 
 def resolved_producer_ranking(resolved: DataFrame, n: int = 25) -> DataFrame:
     """Top producers split by channel and, separately, by data source."""
-    stacked = _variants(
+    stacked = stack_variants(
         resolved,
         "fill_by",
         [
@@ -54,7 +41,7 @@ def resolved_exporter_ranking(resolved: DataFrame, n: int = 15) -> DataFrame:
 
 
 def _by_groups(rows: DataFrame, groups: list[tuple[str, str]], n: int) -> DataFrame:
-    stacked = _variants(rows, "by", [(tag, {"_group": F.col(col)}) for tag, col in groups])
+    stacked = stack_variants(rows, "by", [(tag, {"_group": F.col(col)}) for tag, col in groups])
     return top_n_breakdown(stacked, "_group", "consumption_source", n=n, by=["by"])
 
 

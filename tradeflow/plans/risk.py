@@ -11,7 +11,7 @@ from tradeflow.functions.columns import status_order, status_score
 from tradeflow.functions.joins import broadcast_if_bounded
 from tradeflow.operators.links import flow_links
 from tradeflow.operators.ranking import top_n_breakdown
-from tradeflow.plans.resolved import _variants
+from tradeflow.operators.stack import stack_variants
 
 S = "source_country_iso3c"
 T = "consumption_live_t"
@@ -46,7 +46,7 @@ def with_status(resolved: DataFrame, scores: DataFrame, *, scores_bound: int | N
 
 def status_rankings(status_rows: DataFrame, n: int = 20) -> DataFrame:
     """Top consumers and producers of assessed flows, split by status."""
-    stacked = _variants(
+    stacked = stack_variants(
         status_rows, "by", [("consumer", {"_group": F.col("consumer_iso3c")}), ("producer", {"_group": F.col(S)})]
     )
     ranked = top_n_breakdown(stacked, "_group", "status", n=n, by=["by"])
@@ -58,7 +58,7 @@ def status_rankings(status_rows: DataFrame, n: int = 20) -> DataFrame:
 
 def status_flow_links(status_rows: DataFrame, cutoff: float = 0.03) -> DataFrame:
     """Status -> producer -> consumer links for all assessed flows and for traded ones."""
-    stacked = _variants(
+    stacked = stack_variants(
         status_rows,
         "variant",
         [
