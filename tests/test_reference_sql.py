@@ -78,6 +78,9 @@ CASES = {
     "skate_destinations_by_source": (catalog.skate_destinations_by_source, catalog_sql.SKATE_DESTINATIONS_BY_SOURCE),
     "korea_import_sources": (catalog.korea_import_sources, catalog_sql.KOREA_IMPORT_SOURCES),
     "skate_flow_links": (catalog.skate_flow_links, catalog_sql.SKATE_FLOW_LINKS),
+    "producer_risk": (catalog.producer_risk, risk_sql.PRODUCER_RISK),
+    "consumer_risk": (catalog.consumer_risk, risk_sql.CONSUMER_RISK),
+    "risk_comparison": (catalog.risk_comparison, risk_sql.RISK_COMPARISON),
 }
 
 # Jobs whose inputs have no conflict-free taxonomy in the odd-row copy.
@@ -86,7 +89,8 @@ NEEDS_CLEAN_TAXONOMY = {
     if name in {"normalize_taxonomy", "prepare_landings", "reconcile_totals", "species_level_ledger",
                 "allocation_weights", "landings_ledger", "latent_landings", "disaggregate_flows",
                 "unmatched_flows", "allocation_audit", "retained_vs_exported", "status_rankings",
-                "status_flow_links"} or name.startswith("resolved_")
+                "status_flow_links", "producer_risk", "consumer_risk", "risk_comparison"}
+    or name.startswith("resolved_")
 }
 
 
@@ -120,3 +124,27 @@ def test_conflicting_taxonomy_stops_allocation(spark, odd_dir):
     """The odd-row copy lists some species with two rank sets: the allocation refuses it."""
     with pytest.raises(Exception, match="conflicting ranks"):
         catalog.disaggregated_flows(spark, odd_dir).collect()
+
+
+def test_export_share_trend_matches_direct_fits(spark, sf001, con):
+    """The trend of each focus country equals direct weighted fits over the SQL panel."""
+    import numpy as np
+
+    from tests.test_files_and_trend import brute_force_loess
+    from tradeflow.constants import FOCUS_COUNTRIES
+
+    panel = con.sql(shares_sql.EXPORT_SHARE_PANEL).fetchall()
+    got = {(s, y): f for s, y, _, _, f in rows(catalog.export_share_trend(spark, sf001))}
+    expected = {}
+    for country in FOCUS_COUNTRIES:
+        pts = sorted((y, x, sh) for y, s, sh, x, _ in panel if s == country and sh is not None)
+        if not pts:
+            continue
+        fits = brute_force_loess(np.array([p[1] for p in pts]), np.array([p[2] for p in pts]))
+        expected.update({(country, p[0]): f for p, f in zip(pts, fits)})
+    assert set(got) == set(expected)
+    for key, want in expected.items():
+        if want is None:
+            assert got[key] is None, key
+        else:
+            assert got[key] == pytest.approx(want, rel=1e-6, abs=1e-6), key

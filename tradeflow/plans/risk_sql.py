@@ -32,3 +32,30 @@ STATUS_FLOW_LINKS = links_sql(
     (("status", "RL Cat"), ("source_country_iso3c", "Source"), ("consumer_iso3c", "Consumer")),
     cutoff=0.03, by=("variant",), ctes=_STATUS_CTES,
 )
+
+# Assessed rows of the four small-shark genera (names from sciname_metadata).
+_GENUS_GROUP_STATUS = RESOLVED_CTES + f""",
+scores AS ({SCORE_STATUS}),
+gg AS (
+  SELECT r.*, s.rl_score FROM resolved r JOIN scores s ON s.species = r.sciname
+  WHERE s.status IS NOT NULL AND r.sciname IN (
+    SELECT sciname FROM sciname_metadata WHERE Genus IN ('galeorhinus', 'squalus', 'scyliorhinus', 'mustelus'))
+)"""
+
+
+def _weighted(key: str, score: str, volume: str) -> str:
+    return f"""SELECT {key} AS source_country_iso3c,
+  CASE WHEN count(consumption_live_t * rl_score) = count(*) AND sum(consumption_live_t) <> 0
+       THEN sum(consumption_live_t * rl_score) / sum(consumption_live_t) END AS {score},
+  sum(consumption_live_t) AS {volume}
+FROM gg GROUP BY {key}"""
+
+
+PRODUCER_RISK = f"WITH {_GENUS_GROUP_STATUS} " + _weighted("source_country_iso3c", "rl_producer_score", "production_live_t")
+CONSUMER_RISK = f"WITH {_GENUS_GROUP_STATUS} " + _weighted("consumer_iso3c", "rl_consumer_score", "consumption_live_t")
+RISK_COMPARISON = f"""WITH {_GENUS_GROUP_STATUS},
+p AS ({_weighted("source_country_iso3c", "rl_producer_score", "production_live_t")}),
+c AS ({_weighted("consumer_iso3c", "rl_consumer_score", "consumption_live_t")})
+SELECT coalesce(p.source_country_iso3c, c.source_country_iso3c) AS source_country_iso3c,
+       p.rl_producer_score, p.production_live_t, c.rl_consumer_score, c.consumption_live_t
+FROM p FULL OUTER JOIN c ON p.source_country_iso3c IS NOT DISTINCT FROM c.source_country_iso3c"""
