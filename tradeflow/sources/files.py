@@ -49,9 +49,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as Parquet under ``path``, optionally partitioned, replacing earlier output.
 
-    Rows are not shuffled for the write: each task writes its own files per partition
-    value, so one large partition value (a heavy year) is spread over many tasks.
+    A partitioned write is rebalanced on the partition columns first: adaptive execution
+    sizes the output partitions towards the advisory partition size and splits oversized
+    ones, so each folder gets a few well-sized files instead of one small file per task,
+    and one heavy partition value (a large year) is still written by several tasks.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
