@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.constants import FOREIGN, FOREIGN_STEP_2, TRADE_LINK_STAGES
 from tradeflow.functions.columns import collapse_channel, is_foreign
+from tradeflow.functions.joins import broadcast_if_bounded
 from tradeflow.operators.links import flow_links as _flow_links
 from tradeflow.operators.ranking import top_n_breakdown as _top_n_breakdown
 from tradeflow.operators.series import series_by_category as _series_by_category
@@ -471,16 +472,25 @@ def skate_destinations_by_source(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def korea_import_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Producers supplying South Korea's imports: all shark taxa, and skates."""
+    """Producers supplying South Korea's imports: all shark taxa, and skates.
+
+    One scan: each imported row is tagged ``all_taxa`` and, when its trade-code taxon is
+    a skate, also ``skates``; the series is then computed per tag.
+    """
     inp = Inputs(spark, tables_dir)
-    korea = F.col("consumer_iso3c") == F.lit("KOR")
-    all_taxa = _foreign(inp.extract().where(korea)).select(
-        F.lit("all_taxa").alias("variant"), "year", "source_country_iso3c", "consumption_live_t"
-    )
-    skates = _foreign(inp.skates().where(korea)).select(
-        F.lit("skates").alias("variant"), "year", "source_country_iso3c", "consumption_live_t"
+    imports = _foreign(inp.extract().where(F.col("consumer_iso3c") == F.lit("KOR")))
+    skates = extract.skate_names(inp.tables.sciname_metadata).select(F.col("sciname").alias("_skate")).distinct()
+    skates = broadcast_if_bounded(skates, inp.bound("sciname_metadata"))
+    flagged = imports.join(skates, imports["sciname_hs_modified"] == skates["_skate"], "left")
+    tagged = flagged.select(
+        "year",
+        "source_country_iso3c",
+        "consumption_live_t",
+        F.explode(
+            F.array_compact(F.array(F.lit("all_taxa"), F.when(F.col("_skate").isNotNull(), F.lit("skates"))))
+        ).alias("variant"),
     )
-    return _series_by_category(all_taxa.unionByName(skates), "source_country_iso3c", by=["variant"], cutoff=0.03)
+    return _series_by_category(tagged, "source_country_iso3c", by=["variant"], cutoff=0.03)
 
 
 def skate_flow_links(spark: SparkSession, tables_dir: str) -> DataFrame:

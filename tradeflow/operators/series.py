@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.constants import OTHER
-from tradeflow.functions.joins import null_safe_join
 
 
 def _as_col(c: str | Column) -> Column:
@@ -30,63 +29,78 @@ def series_by_category(
     cutoff: float | None = None,
     stacked: bool = True,
     other_label: str = OTHER,
+    top_groups: int | None = None,
 ) -> DataFrame:
     """Annual total of ``value`` per category, optionally per group of ``by`` columns.
 
+    With ``top_groups=n`` only the ``n`` groups with the largest total are kept (ties to
+    the smaller group value, NULL last); everything else is then computed per kept group.
+
     A category (NULL is one) whose total over all years is strictly below
     ``cutoff`` x the total of its group becomes ``other_label``.  When ``stacked``, every
     category of a group gets a row for every year from the group's first to last year,
     0 where it has no flows; otherwise only (year, category) pairs that occur are returned.
 
     Returns ``(*by, year, category, value)``.
+
+    The plan is one lineage over a single scan: cells per (group, year, category), then
+    one row per category holding its year -> tonnes map (at most one entry per year),
+    windows over those category rows for the group total and year range, and the series
+    rebuilt from the maps.  No step joins the cells back to themselves.
     """
     by = list(by)
-    base = rows.select(
+    cells = rows.groupBy(
         *[F.col(b) for b in by],
         F.col(year).alias("year"),
         _as_col(category).cast("string").alias("category"),
-        F.col(value).alias("_v"),
-    )
-    cells = base.groupBy(*by, "year", "category").agg(F.sum("_v").alias("value"))
-    if cutoff is None and not stacked:
-        return cells
-
-    # One row per category: its total and year range.  Only then is the group total taken,
-    # so a window without partition columns sees one row per category, not per flow.
-    cats = cells.groupBy(*by, "category").agg(
-        F.sum("value").alias("_ct"), F.min("year").alias("_lo"), F.max("year").alias("_hi")
-    )
+    ).agg(F.sum(value).alias("value"))
+    if cutoff is None and not stacked and top_groups is None:
+        return cells.select(*by, "year", "category", "value")
+
+    def per_category(df: DataFrame) -> DataFrame:
+        return df.groupBy(*by, "category").agg(
+            F.map_from_entries(F.collect_list(F.struct("year", "value"))).alias("_years"),
+            F.sum("value").alias("_ct"),
+            F.min("year").alias("_lo"),
+            F.max("year").alias("_hi"),
+        )
+
     grp = Window.partitionBy(*by)
-    label = F.col("category")
+    cats = per_category(cells)
+    if top_groups is not None:
+        # Rank groups on the one-row-per-category table; equal totals go to the smaller value.
+        order = [F.desc_nulls_last("_gt"), *[F.asc_nulls_last(b) for b in by]]
+        ranked = cats.withColumn("_gt", F.sum("_ct").over(grp)).withColumn(
+            "_grank", F.dense_rank().over(Window.orderBy(*order))
+        )
+        cats = ranked.where(F.col("_grank") <= top_groups).drop("_gt", "_grank")
+        if cutoff is None and not stacked:
+            return cats.select(*by, "category", F.explode("_years").alias("year", "value")).select(
+                *by, "year", "category", "value"
+            )
     if cutoff is not None:
         label = F.when(
             F.col("_ct") < F.lit(float(cutoff)) * F.sum("_ct").over(grp), F.lit(other_label)
         ).otherwise(F.col("category"))
-    cats = cats.select(
+        # Label first: a window in the same select as a generator would see exploded rows.
+        labelled = cats.select(*by, label.alias("category"), "_years")
+        relabelled = labelled.select(*by, "category", F.explode("_years").alias("year", "value"))
+        cells = relabelled.groupBy(*by, "year", "category").agg(F.sum("value").alias("value"))
+        if not stacked:
+            return cells.select(*by, "year", "category", "value")
+        cats = per_category(cells)
+
+    ranged = cats.select(
+        *by, "category", "_years", F.min("_lo").over(grp).alias("_lo"), F.max("_hi").over(grp).alias("_hi")
+    )  # windows over one row per category, before any generator
+    filled = ranged.select(*by, "category", "_years", F.explode(F.sequence("_lo", "_hi")).alias("year"))
+    return filled.select(
         *by,
+        "year",
         "category",
-        label.alias("label"),
-        F.min("_lo").over(grp).alias("_lo"),
-        F.max("_hi").over(grp).alias("_hi"),
+        F.coalesce(F.element_at(F.col("_years"), F.col("year")), F.lit(0.0)).alias("value"),
     )
 
-    if cutoff is not None:
-        cells = (
-            null_safe_join(cells, cats.select(*by, "category", "label"), [*by, "category"])
-            .groupBy(*by, "year", F.col("label").alias("category"))
-            .agg(F.sum("value").alias("value"))
-        )
-        labels = cats.select(*by, F.col("label").alias("category"), "_lo", "_hi").distinct()
-    else:
-        labels = cats.select(*by, "category", "_lo", "_hi")
-
-    if not stacked:
-        return cells.select(*by, "year", "category", "value")
-
-    grid = labels.select(*by, "category", F.explode(F.sequence("_lo", "_hi")).alias("year"))
-    filled = null_safe_join(grid, cells.withColumnRenamed("value", "_cv"), [*by, "year", "category"], "left")
-    return filled.select(*by, "year", "category", F.coalesce(F.col("_cv"), F.lit(0.0)).alias("value"))
-
 
 def top_values(
     rows: DataFrame,
@@ -119,9 +133,6 @@ def series_faceted(
     ``(facet, year, category, value)``.
     """
     tagged = rows.withColumn("facet", _as_col(facet).cast("string"))
-    # The kept facets are at most n rows, so broadcasting them is bounded.
-    kept = F.broadcast(top_values(tagged, "facet", n, value=value))
-    picked = null_safe_join(tagged, kept, ["facet"], "left_semi")
     return series_by_category(
-        picked, category, by=["facet"], year=year, value=value, cutoff=cutoff, stacked=stacked
+        tagged, category, by=["facet"], year=year, value=value, cutoff=cutoff, stacked=stacked, top_groups=n
     )

@@ -130,15 +130,19 @@ def mean_annual_flows(
 
 
 def reconcile_totals(flows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per producer in either table: flow total, landings total and their absolute gap."""
-    trade = flows.groupBy(F.col(S).alias("_ts")).agg(F.sum(T).alias("trade_total"))
-    land = ledger.groupBy(F.col(S).alias("_ls")).agg(F.sum("landings").alias("landings_total"))
-    both = trade.join(land, trade["_ts"].eqNullSafe(land["_ls"]), "full")
+    """Per producer in either table: flow total, landings total and their absolute gap.
+
+    The two per-producer totals are stacked and grouped once instead of full-joined, so a
+    producer present on one side only keeps a NULL for the other and a NULL producer is
+    one group, with a single small shuffle.
+    """
+    trade = flows.groupBy(S).agg(F.sum(T).alias("trade_total"), F.lit(None).cast("double").alias("landings_total"))
+    land = ledger.groupBy(S).agg(F.lit(None).cast("double").alias("trade_total"), F.sum("landings").alias("landings_total"))
+    both = trade.unionByName(land).groupBy(S).agg(
+        F.max("trade_total").alias("trade_total"), F.max("landings_total").alias("landings_total")
+    )
     return both.select(
-        F.coalesce("_ts", "_ls").alias(S),
-        "trade_total",
-        "landings_total",
-        F.abs(F.col("trade_total") - F.col("landings_total")).alias("diff"),
+        S, "trade_total", "landings_total", F.abs(F.col("trade_total") - F.col("landings_total")).alias("diff")
     )
 
 

@@ -86,10 +86,11 @@ def weighted_risk(
 
 
 def risk_comparison(producer: DataFrame, consumer: DataFrame) -> DataFrame:
-    """Producer and consumer scores and volumes side by side per country."""
-    p = producer.withColumnRenamed(S, "_p")
-    c = consumer.withColumnRenamed(S, "_c")
-    both = p.join(c, p["_p"].eqNullSafe(c["_c"]), "full")
-    return both.select(
-        F.coalesce("_p", "_c").alias(S), "rl_producer_score", "production_live_t", "rl_consumer_score", T
+    """Producer and consumer scores and volumes side by side per country (one row per
+    country found on either side), by stacking both tables and grouping once."""
+    cols = ["rl_producer_score", "production_live_t", "rl_consumer_score", T]
+    none = F.lit(None).cast("double")
+    stacked = producer.select(S, *[F.col(c) if c in producer.columns else none.alias(c) for c in cols]).unionByName(
+        consumer.select(S, *[F.col(c) if c in consumer.columns else none.alias(c) for c in cols])
     )
+    return stacked.groupBy(S).agg(*[F.max(c).alias(c) for c in cols])
