@@ -37,7 +37,7 @@ from tradeflow.constants import (
     UNKNOWN_SOURCE,
 )
 from tradeflow.functions.joins import broadcast_if_bounded
-from tradeflow.session import ensure_checkpoint_dir
+from tradeflow.session import ensure_checkpoint_dir, has_checkpoint_dir
 
 S = "source_country_iso3c"
 T = "consumption_live_t"
@@ -184,9 +184,10 @@ class Allocation:
 
         This cuts the lineage at the hand-off points of the allocation (the mean flows and
         the cascaded ledger): a lost executor then recomputes from the saved copy, and the
-        plans built on top stay small for the optimizer.
+        plans built on top stay small for the optimizer.  A session without a checkpoint
+        folder keeps the full lineage.
         """
-        if not self.checkpoint:
+        if not self.checkpoint or not has_checkpoint_dir(df.sparkSession):
             return df
         ensure_checkpoint_dir(df.sparkSession)
         return df.checkpoint(eager=True)

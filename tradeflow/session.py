@@ -43,6 +43,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a checkpoint folder."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make RDD/DataFrame checkpoints land in the shared checkpoint folder."""
     if not spark.sparkContext.getCheckpointDir():
@@ -59,9 +64,14 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     output, and a rerun after a stop starts a fresh folder instead of appending to the
     partial files of the stopped run.  Nothing written by another run is removed.
     """
-    root = spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(
-        checkpoint_dir(spark), "tradeflow-output"
-    )
+    root = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if not root:
+        if not has_checkpoint_dir(spark):
+            raise RuntimeError(
+                f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder shared by all executors "
+                "for the files this job writes"
+            )
+        root = os.path.join(checkpoint_dir(spark), "tradeflow-output")
     token = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
     name = tables_dir.rstrip("/").rsplit("/", 1)[-1] or "tables"
     app = spark.sparkContext.applicationId
