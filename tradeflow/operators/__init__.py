@@ -2,7 +2,7 @@
 
 from tradeflow.operators.links import flow_links
 from tradeflow.operators.ranking import ascending_position, top_n_breakdown
-from tradeflow.operators.series import series_by_category, series_faceted, top_values
+from tradeflow.operators.series import series_by_category, series_faceted
 from tradeflow.operators.stack import stack_variants
 from tradeflow.operators.trend import local_quadratic_trend
 
@@ -14,5 +14,4 @@ __all__ = [
     "series_faceted",
     "stack_variants",
     "top_n_breakdown",
-    "top_values",
 ]

@@ -102,20 +102,6 @@ def series_by_category(
     )
 
 
-def top_values(
-    rows: DataFrame,
-    column: str | Column,
-    n: int,
-    *,
-    value: str = "consumption_live_t",
-    name: str = "facet",
-) -> DataFrame:
-    """The ``n`` values of ``column`` with the largest total ``value``; ties to the smaller
-    value, NULL last.  One row per kept value, at most ``n`` rows."""
-    totals = rows.groupBy(_as_col(column).cast("string").alias(name)).agg(F.sum(value).alias("_t"))
-    return totals.orderBy(F.desc_nulls_last("_t"), F.asc_nulls_last(name)).limit(n).select(name)
-
-
 def series_faceted(
     rows: DataFrame,
     category: str | Column,
