@@ -116,3 +116,23 @@ def test_spark_trend_per_group(spark):
         fitted = [f for s, yr, _, _, f in sorted(got) if s == c]
         assert fitted == pytest.approx(want, rel=1e-6, abs=1e-6)
     assert [f for s, *_, f in got if s == "C"] == [None]
+
+
+def test_reads_csv_exported_with_row_names(spark):
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+    from tradeflow.sources import read_csv_table
+
+    folder = scratch()
+    # Made-up export in the style of a tool that writes row names and dotted headers.
+    with open(os.path.join(folder, "red.csv"), "w", encoding="utf-8") as fh:
+        fh.write('"","X","species","EDGE.Scientific.name","value"\n')
+        fh.write('"1",1,"Carcharhinus a","Carcharhinus a",1e+05\n')
+        fh.write('"2",2,"say ""hi""",NA,NA\n')
+    schema = StructType(
+        [StructField("X", LongType()), StructField("species", StringType()),
+         StructField("edge_scientific_name", StringType()), StructField("value", DoubleType())]
+    )
+    got = read_csv_table(spark, os.path.join(folder, "red.csv"), schema)
+    assert got.columns == ["X", "species", "edge_scientific_name", "value"]
+    assert sorted(rows(got)) == [(1, "Carcharhinus a", "Carcharhinus a", 100000.0), (2, 'say "hi"', None, None)]

@@ -8,8 +8,11 @@ previous run left at the path, so a rerun after a failure never appends.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -67,3 +70,43 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """Read Parquet written by :func:`write_parquet`, partition columns included, with the
     columns in the order of ``schema``."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def _header_key(name: str) -> str:
+    """Spelling-insensitive header key: ``EDGE.Scientific.name``, ``EDGE Scientific name``
+    and ``edge_scientific_name`` all match."""
+    return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a headed CSV file exported by another tool into the declared ``schema``.
+
+    A leading row-name column (blank header, ``X`` or ``_c0`` that the schema does not
+    declare) is dropped; headers are matched to the declared columns by
+    :func:`_header_key`, so dots, blanks and underscores are interchangeable; bare ``NA``
+    is NULL; doubled quotes are one quote; values such as ``1e+05`` are cast to the
+    declared types.  Columns the schema does not declare pass through as text.
+    """
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    raw = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("mode", "FAILFAST")
+        .schema(StructType([StructField(f"_h{i}", StringType()) for i in range(len(header))]))
+        .csv(path)
+    )
+    declared = {_header_key(f.name): f for f in schema.fields}
+    found: dict[str, str] = {}
+    extras = []
+    for i, name in enumerate(header):
+        key = _header_key(name)
+        if key in declared and key not in found:
+            found[key] = f"_h{i}"
+        elif i == 0 and key in ("", "x", "c0"):
+            continue  # row names written by the exporting tool
+        else:
+            extras.append(F.col(f"_h{i}").alias(name))
+    missing = [f.name for k, f in declared.items() if k not in found]
+    if missing:
+        raise ValueError(f"{path} lacks columns: {', '.join(missing)}")
+    cols = [F.col(found[k]).cast(f.dataType).alias(f.name) for k, f in declared.items()]
+    return raw.select(*cols, *extras)
