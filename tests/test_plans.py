@@ -42,3 +42,16 @@ def test_cascade_reuses_one_producer_partitioning(spark, sf0001):
     assert not any("Exchange" in line for line in lines[: window_lines[-1]])
     below = "\n".join(lines[window_lines[-1]:])
     assert "REPARTITION_BY_COL" in below
+
+
+def test_fact_side_is_never_shuffled_for_joins(spark, sf0001):
+    """The name filter and the fan-out to species are broadcast joins: the flows stream
+    through them, so a producer holding a large share of rows cannot pile up in one
+    shuffle partition of a join."""
+    from tradeflow.catalog import Inputs
+
+    alloc = Inputs(spark, sf0001).allocation()
+    for df in (Inputs(spark, sf0001).extract(), alloc.split_flows, alloc.unmatched_flows):
+        text = plan(df)
+        assert "BroadcastHashJoin" in text
+        assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
