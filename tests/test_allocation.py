@@ -1,4 +1,7 @@
-"""The allocation on a hand-worked example, and its rules on single cases."""
+"""The allocation on a hand-worked example, and its rules on single cases.
+
+All countries, species, landings and flows below are made up for the tests.
+"""
 
 from __future__ import annotations
 

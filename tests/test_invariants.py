@@ -1,4 +1,7 @@
-"""Invariants on the real tables and on generated flows."""
+"""Invariants on the real tables and on generated flows.
+
+Generated flows are random and made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Export shares, chart tables and risk scores on small hand-built inputs."""
+"""Export shares, chart tables and risk scores on small hand-built inputs.
+
+The countries, tonnes and statuses in these inputs are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Side-by-side tables keep one row per key, and written outputs are replaced on rerun."""
+"""Side-by-side tables keep one row per key, and written outputs are replaced on rerun.
+
+The per-country figures built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
