@@ -3,8 +3,9 @@
 Each function takes a ``SparkSession`` and the folder holding ``consumption.parquet``,
 ``sciname_metadata.parquet`` and the other tables, and returns the job's result as a lazy
 DataFrame.  Jobs that hand data on as files (the extract, the saved series, the resolved
-flows, the modellers' tables) also write them to the output folder of the session (see
-:func:`tradeflow.session.output_dir`), replacing what an earlier run wrote there.
+flows, the modellers' tables) also write them to the session's output folder (see
+:func:`tradeflow.session.output_dir`): one folder per application, which a second run of
+the job in the same application replaces.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ class Inputs:
         self.tables = Tables(spark, tables_dir)
 
     def bound(self, name: str) -> int:
+        """Row count of a whole input table: the proven bound behind each broadcast."""
         return self.tables.row_count(name)
 
     def shark_names(self, distinct: bool = False) -> DataFrame:
