@@ -32,3 +32,21 @@ def test_runs_a_job_and_refuses_to_overwrite(spark, sf0001):
 def test_rejects_unknown_jobs():
     with pytest.raises(SystemExit):
         cli.main(["no_such_job", "/nowhere", "--out", "/nowhere/out"])
+
+
+def test_shared_inputs_reuse_one_set_of_intermediates(spark, sf0001):
+    from tradeflow import catalog
+
+    assert catalog.Inputs(spark, sf0001) is not catalog.Inputs(spark, sf0001)
+    with catalog.shared_inputs(spark, sf0001) as shared:
+        assert catalog.Inputs(spark, sf0001 + "/") is shared
+        assert shared.allocation() is shared.allocation()
+        inside = catalog.resolved_species_ranking(spark, sf0001).count()
+    assert catalog.Inputs(spark, sf0001) is not shared
+    assert inside == catalog.resolved_species_ranking(spark, sf0001).count()
+
+
+def test_all_jobs_in_one_batch(spark, sf0001):
+    out = os.path.join(tempfile.mkdtemp(prefix="tradeflow-cli-"), "reports")
+    assert cli.main(["--all", sf0001, "--out", out]) == 0
+    assert set(os.listdir(out)) == set(cli.jobs())

@@ -10,6 +10,10 @@ the job in the same application replaces.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +32,24 @@ from tradeflow.sources.schemas import CONSUMPTION
 from tradeflow.sources.tables import Tables, read_table
 
 
+_SHARED: dict[tuple[str, str], "Inputs"] = {}
+
+
 class Inputs:
-    """The tables of one folder and the shared intermediate results built from them."""
+    """The tables of one folder and the intermediate results built from them.
+
+    Each job builds its own instance, so jobs stay independent.  Inside
+    :func:`shared_inputs` all jobs over the same folder get one instance, so the extract
+    and the allocation (with its checkpoints) are built once for a batch of reports.
+    """
+
+    def __new__(cls, spark: SparkSession, tables_dir: str):
+        shared = _SHARED.get((spark.sparkContext.applicationId, tables_dir.rstrip("/")))
+        return shared if shared is not None else super().__new__(cls)
 
     def __init__(self, spark: SparkSession, tables_dir: str):
+        if getattr(self, "tables", None) is not None:
+            return
         self.spark = spark
         self.tables_dir = tables_dir
         self.tables = Tables(spark, tables_dir)
@@ -44,6 +62,10 @@ class Inputs:
         return extract.shark_taxon_names(self.tables.sciname_metadata, distinct=distinct)
 
     def extract(self) -> DataFrame:
+        return self._extract
+
+    @cached_property
+    def _extract(self) -> DataFrame:
         return extract.extract_flows(
             self.tables.consumption,
             self.shark_names(),
@@ -69,6 +91,10 @@ class Inputs:
         return output_dir(self.spark, job, self.tables_dir)
 
     def allocation(self) -> allocation.Allocation:
+        return self._allocation
+
+    @cached_property
+    def _allocation(self) -> allocation.Allocation:
         flows = allocation.mean_annual_flows(self.extract())
         return allocation.Allocation(
             flows,
@@ -80,6 +106,21 @@ class Inputs:
         )
 
 
+@contextmanager
+def shared_inputs(spark: SparkSession, tables_dir: str) -> Iterator[Inputs]:
+    """Within the block, every job over ``tables_dir`` reuses one :class:`Inputs`: the
+    extract plan and the allocation's checkpointed flows and ledger are built once."""
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    outer = _SHARED.get(key)
+    inputs = outer or Inputs(spark, tables_dir)
+    _SHARED[key] = inputs
+    try:
+        yield inputs
+    finally:
+        if outer is None:
+            del _SHARED[key]
+
+
 # --- extraction -------------------------------------------------------------------------
 
 

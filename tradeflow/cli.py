@@ -1,6 +1,7 @@
 """Command line: run one named job over a folder of tables and save its result.
 
     python -m tradeflow JOB TABLES_DIR --out PATH [--format parquet|csv]
+    python -m tradeflow --all TABLES_DIR --out FOLDER [--format parquet|csv]
     python -m tradeflow --list
 
 Works the same under ``spark-submit``.  The result is written to a new path: an existing
@@ -13,6 +14,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from tradeflow import catalog
 
 
@@ -22,8 +25,8 @@ def jobs() -> dict[str, object]:
     for name, fn in inspect.getmembers(catalog, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != catalog.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params == ["spark", "tables_dir"]:
+        sig = inspect.signature(fn)
+        if list(sig.parameters) == ["spark", "tables_dir"] and sig.return_annotation in ("DataFrame", DataFrame):
             found[name] = fn
     return found
 
@@ -35,16 +38,22 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="new folder for the result")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--all", action="store_true", help="run every job, each into FOLDER/<job>")
     args = parser.parse_args(argv)
+    if args.all and args.job and not args.tables_dir:
+        args.job, args.tables_dir = None, args.job
 
     available = jobs()
     if args.list:
         for name, fn in sorted(available.items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
-    if not (args.job and args.tables_dir and args.out):
+    if args.all:
+        if not (args.tables_dir and args.out):
+            parser.error("--all needs TABLES_DIR and --out")
+    elif not (args.job and args.tables_dir and args.out):
         parser.error("JOB, TABLES_DIR and --out are required")
-    if args.job not in available:
+    elif args.job not in available:
         parser.error(f"unknown job {args.job!r}; see --list")
 
     from pyspark.sql import SparkSession
@@ -52,14 +61,22 @@ def main(argv: list[str] | None = None) -> int:
     from tradeflow.session import configure
     from tradeflow.sources.files import CSV_OPTIONS
 
-    spark = configure(SparkSession.builder.appName(f"tradeflow-{args.job}").getOrCreate())
-    result = available[args.job](spark, args.tables_dir)
-    writer = result.write.mode("errorifexists")
-    if args.format == "csv":
-        writer.options(**CSV_OPTIONS).csv(args.out)
+    spark = configure(SparkSession.builder.appName(f"tradeflow-{args.job or 'all'}").getOrCreate())
+
+    def save(name: str, out: str) -> None:
+        writer = available[name](spark, args.tables_dir).write.mode("errorifexists")
+        if args.format == "csv":
+            writer.options(**CSV_OPTIONS).csv(out)
+        else:
+            writer.parquet(out)
+        print(f"{name}: wrote {args.format} to {out}")
+
+    if args.all:
+        with catalog.shared_inputs(spark, args.tables_dir):
+            for name in sorted(available):
+                save(name, f"{args.out.rstrip('/')}/{name}")
     else:
-        writer.parquet(args.out)
-    print(f"{args.job}: wrote {args.format} to {args.out}")
+        save(args.job, args.out)
     return 0
 
 
