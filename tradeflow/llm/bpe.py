@@ -17,18 +17,15 @@ from hashlib import sha256
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.llm.shared import WordIds, byte_characters, table, tokenizer_spec
+from tradeflow.llm.shared import WordIds, WordSplitter, byte_characters, table, tokenizer_spec
 
 END = "</w>"
 LAST = 0x1000
-CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
-WORD = regex.compile(CONTRACTIONS + r"|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-ASCII_WORD = re.compile(CONTRACTIONS + r"|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+WORDS = WordSplitter("'s|'t|'re|'ve|'m|'ll|'d|LETTER+|NUMBER|SYMBOL+")
 
 
 class WordBpe:
@@ -125,7 +122,7 @@ class WordBpe:
                 continue
             plain = part.isascii()
             lower = (part if plain else unicodedata.normalize("NFC", part).replace("Σ", "σ")).lower()
-            out.extend(map(self.words.__getitem__, (ASCII_WORD if plain else WORD).findall(lower)))
+            out.extend(map(self.words.__getitem__, WORDS.split(lower)))
         return b"".join(out)
 
     def decode(self, ids: bytes) -> bytes:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import uuid
 from array import array
 from collections.abc import Callable, Iterator
@@ -14,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.session import checkpoint_dir
 
-WORDS_KEPT = 250_000
+WORDS_KEPT = 300_000
+# Numbers that \d lacks though \w has them, and controls that \s has though they aren't white space.
+FRACTIONS = "".join(c for c in map(chr, range(0x80, 0x20000)) if unicodedata.category(c) in ("No", "Nl"))
+UNUSUAL = frozenset(FRACTIONS + "\x1c\x1d\x1e\x1f")
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -84,6 +89,28 @@ def tokenizer(spec: str):
     return made
 
 
+class WordSplitter:
+    """Splits texts by a pattern in which LETTER, NUMBER, SYMBOL and SPACE stand for Unicode's classes.
+
+    The standard library's own classes say the same of nearly all texts, and much faster.
+    """
+
+    def __init__(self, pattern: str) -> None:
+        usual = {"LETTER": r"[^\W\d_]", "NUMBER": r"\d", "SYMBOL": r"(?:[^\w\s]|_)", "SPACE": r"\s"}
+        exact = {
+            "LETTER": rf"[^\W\d_{FRACTIONS}]",
+            "NUMBER": rf"[\d{FRACTIONS}]",
+            "SYMBOL": r"(?:[^\w\s]|[_\x1c-\x1f])",
+            "SPACE": r"[^\S\x1c-\x1f]",
+        }
+        self.usual, self.exact = (
+            re.compile(re.sub("[A-Z]{5,}", lambda name: classes[name[0]], pattern)) for classes in (usual, exact)
+        )
+
+    def split(self, text: str) -> list[str]:
+        return (self.usual if UNUSUAL.isdisjoint(set(text)) else self.exact).findall(text)
+
+
 class WordIds(dict):
     """From a word to its ids as little-endian unsigned 32-bit integers, each word encoded when first met.
 

@@ -16,7 +16,6 @@ readers ignore.
 
 from __future__ import annotations
 
-import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -24,12 +23,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow.llm.shared import (
     WordIds,
+    WordSplitter,
     byte_characters,
     freed_shuffles,
     scratch,
@@ -43,9 +42,7 @@ HEADER = struct.Struct("<8sIIQQQ")
 MAGIC = b"TOKPACK1"
 BLOCK_IDS = 1 << 16
 SHARD_IDS = 1 << 25
-CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
-WORD = regex.compile(CONTRACTIONS + r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-ASCII_WORD = re.compile(CONTRACTIONS + r"| ?[a-zA-Z]+| ?[0-9]+| ?[^\sa-zA-Z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+WORDS = WordSplitter("'s|'t|'re|'ve|'m|'ll|'d| ?LETTER+| ?NUMBER+| ?SYMBOL+|SPACE+(?=SPACE|\\Z)|SPACE+")
 
 
 def id_width(vocabulary: int) -> int:
@@ -96,8 +93,7 @@ class ByteBpe:
         """The ids of ``text``, as the library's own ``encode`` without added special tokens gives them."""
         if any(token in text for token in self.special):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = (ASCII_WORD if text.isascii() else WORD).findall(text)
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
+        return np.frombuffer(b"".join(map(self.words.__getitem__, WORDS.split(text))), "<u4")
 
 
 @lru_cache(maxsize=2)
@@ -213,8 +209,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 shard = Shard(batch.column(2)[row].as_buffer().to_pybytes())
-                n = len(shard.doc_ids)
-                sums = [zlib.crc32(shard.document(i).astype("<u4", copy=False).data) for i in range(n)]
+                n, ids, ends = len(shard.doc_ids), shard.ids(0, shard.n_ids).astype("<u4", copy=False), shard.ends
+                sums = [zlib.crc32(ids[ends[i] : ends[i + 1]]) for i in range(n)]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "part": pa.repeat(batch.column(0)[row], n),
