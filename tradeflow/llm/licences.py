@@ -62,7 +62,8 @@ NOTICES = {
         "SPDX-License-Identifier: MIT",
     ),
     "unknown": (
-        "All rights reserved. This software is licensed, not sold.",
+        "All rights reserved.",
+        "This software is licensed, not sold.",
         "Licensed under the terms of the vendor's license agreement.",
         "Released under a custom license; see the license file for the terms.",
         "Use of this material is subject to the license of its owner.",
@@ -191,6 +192,6 @@ def scan(documents: DataFrame, model: LicenceModel) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every licence notice in the documents."""
+    """Every licence notice in the documents that a template confirms."""
     documents = table(spark, folder, "documents")
-    return scan(documents, fit(plain_paragraphs(documents)))
+    return scan(documents, fit(plain_paragraphs(documents))).where("confirmed")
