@@ -21,10 +21,10 @@ from tradeflow.llm.shared import stored, table
 from tradeflow.llm.vectors import usable
 
 SAMPLE = 16_384
-LIST_ROWS = 1024
+LIST_ROWS = 4096
 LISTS = 2048
 RECALL = 0.95
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 8192
 COLUMNS = 16
 DOUBT = 2.1
 
