@@ -8,8 +8,8 @@ coordinate with the probability of the documents' weighted Jaccard similarity.
 
 Texts with the same words are one class from the start. Of the other texts, those that agree
 in a whole band meet the smallest one of the band's group, and the runs of words of both
-decide. Texts that aren't similar to it meet the smallest one among themselves, and so on,
-until each is in a class with a similar text or has been the smallest of its group.
+decide. Of each class in a group the smallest text then meets those of the other classes, a
+few at a time, until all have met.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 5
+HUBS = 8
 COORDINATES = BANDS * ROWS
 POISSON = np.cumsum([np.exp(-1) / np.prod(np.arange(1, n + 1)) for n in range(12)])
 
@@ -156,15 +157,17 @@ def classes(rows: DataFrame, documents: DataFrame) -> DataFrame:
     links = verified(tried, texts)
     labels = components(links)
     sides = open_groups
+    place = F.row_number().over(Window.partitionBy("band").orderBy("node"))
     while True:
-        # Of each class in a group the smallest text goes on; a hub that has met the others is done.
+        # Of each class in a group the smallest text goes on. All meet the next few hubs, which are then done.
         named = sides.select("band", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        left = named.groupBy("band", "label").agg(F.min("node").alias("node"))
-        hubs = left.groupBy("band").agg(F.min("node").alias("hub"))
-        sides = stored(left.join(hubs, "band").where("node != hub").select("band", "node", "hub"), "bands")
-        if sides.isEmpty():
+        left = stored(named.groupBy("band", "label").agg(F.min("node").alias("node")).select("band", "node"), "sides")
+        hubs = left.withColumn("place", place).where(F.col("place") <= HUBS).select("band", F.col("node").alias("hub"))
+        met = stored(left.join(hubs, "band").where("node > hub"), "met")
+        if met.isEmpty():
             return labels
-        fresh = stored(sides.select("node", "hub").distinct().join(tried, ["node", "hub"], "left_anti"), "pairs")
+        sides = met.groupBy("band", "node").agg(F.count("*").alias("hubs")).where(F.col("hubs") == HUBS)
+        fresh = stored(met.select("node", "hub").distinct().join(tried, ["node", "hub"], "left_anti"), "pairs")
         found = verified(fresh, texts)
         tried = tried.union(fresh)
         if not found.isEmpty():
