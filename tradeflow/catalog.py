@@ -250,8 +250,8 @@ def consistent_hs_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Columns, types and row count of the consumption table."""
-    return _table_profile(Tables(spark, tables_dir).consumption)
+    """Columns, types and row count of the consumption table as it is stored."""
+    return _table_profile(spark.read.parquet(Tables(spark, tables_dir).path("consumption")))
 
 
 def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,8 +45,12 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read headed CSV written by :func:`write_csv` with a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
+    """Read headed CSV written by :func:`write_csv` with a declared schema.
+
+    Quoted text may hold line breaks, so a file is read by one task.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).options(mode="FAILFAST", multiLine=True)
+    return reader.schema(schema).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from tradeflow.sources.schemas import SCHEMAS
 
@@ -22,39 +22,33 @@ class MissingColumnsError(ValueError):
 
 
 def conform(df: DataFrame, schema: StructType, name: str = "table") -> DataFrame:
-    """Check ``df`` has the columns of ``schema``, cast them, keep extra columns after them."""
+    """Check ``df`` has the columns of ``schema``, cast them, keep extra columns after them.
+
+    NaN in a declared number becomes NULL, so that it can't spread through sums.
+    """
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnsError(f"{name} is missing required columns: {', '.join(missing)}")
     declared = {f.name for f in schema.fields}
     dtypes = dict(df.dtypes)
-    cols = [
-        F.col(f"`{f.name}`")
-        if dtypes[f.name] == f.dataType.simpleString()
-        else F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
-        for f in schema.fields
-    ]
-    extras = [F.col(f"`{c}`") for c in df.columns if c not in declared]
-    return df.select(*cols, *extras)
 
+    def declared_column(field: StructField) -> Column:
+        column = F.col(f"`{field.name}`")
+        if dtypes[field.name] != field.dataType.simpleString():
+            column = column.cast(field.dataType)
+        if isinstance(field.dataType, (DoubleType, FloatType)):
+            column = F.when(~F.isnan(column), column)
+        return column.alias(field.name)
 
-_FILE_SCHEMAS: dict[tuple[str, str], StructType] = {}
+    cols = [declared_column(field) for field in schema.fields]
+    extras = [F.col(f"`{c}`") for c in df.columns if c not in declared]
+    return df.select(*cols, *extras)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, name: str = "table") -> DataFrame:
-    """Read a Parquet table at ``path`` and conform it to ``schema``.
-
-    The file schema is inferred from the Parquet footers on the first read of a path in a
-    session and reused afterwards, so later reads skip the inference.
-    """
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _FILE_SCHEMAS:
-        df = spark.read.parquet(path)
-        _FILE_SCHEMAS[key] = df.schema
-    else:
-        df = spark.read.schema(_FILE_SCHEMAS[key]).parquet(path)
-    return conform(df, schema, name)
+    """Read the Parquet table at ``path`` as it is now and conform it to ``schema``."""
+    return conform(spark.read.parquet(path), schema, name)
 
 
 class Tables:
@@ -103,16 +97,10 @@ class Tables:
         return row_count(self.spark, self.path(name))
 
 
-_ROW_COUNTS: dict[tuple[str, str], int] = {}
-
-
 def row_count(spark: SparkSession, path: str) -> int:
-    """Row count of the Parquet table at ``path``, remembered per session and path.
+    """Row count of the Parquet table at ``path`` as it is now.
 
     Used as a proven upper bound before broadcasting a table or anything derived from it
     that cannot have more rows.
     """
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = spark.read.parquet(path).count()
-    return _ROW_COUNTS[key]
+    return spark.read.parquet(path).count()

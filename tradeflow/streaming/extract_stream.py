@@ -9,6 +9,7 @@ query resumes where it stopped and a batch is never written twice.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterable
 
@@ -53,11 +54,10 @@ def start_extract_stream(
 
     ``available_now`` processes what has landed and stops (a scheduled incremental job);
     otherwise the query keeps running.  Progress is kept in ``progress_dir``, by default a
-    folder named after the output inside the session's checkpoint folder.
+    folder inside the session's checkpoint folder that belongs to the full output path.
     """
-    progress = progress_dir or os.path.join(
-        checkpoint_dir(spark), "streams", output_dir.rstrip("/").rsplit("/", 1)[-1]
-    )
+    token = hashlib.sha1(output_dir.rstrip("/").encode()).hexdigest()[:16]
+    progress = progress_dir or os.path.join(checkpoint_dir(spark), "streams", token)
     writer = (
         extract_stream(spark, consumption_dir, names, names_bound=names_bound)
         .writeStream.format("parquet")
