@@ -68,7 +68,7 @@ NOTICES = {
         "Released under a custom license; see the license file for the terms.",
         "Use of this material is subject to the license of its owner.",
     ),
-}
+}
 LICENSING = re.compile(r"licen[cs]|copyright|\bspdx\b|redistribut|permission", re.IGNORECASE)
 
 

@@ -43,7 +43,7 @@ ASIDE_WORDS = frozenset(
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"},
-}
+}
 LISTS = frozenset("ul ol dl table article section div main body".split())
 
 
