@@ -158,3 +158,23 @@ def test_licence_notices_are_named_and_confirmed(words):
     text = "\n".join([" ".join(words[500:540]), "Released under the MIT License.", "Licensed under the Apache License, Version 9.1."])
     assert [(n[0], n[2]) for n in model.notices(text) if n[-1]] == [(1, "mit"), (2, "apache")]
     assert not model.notices("")
+
+
+def test_licences_without_a_template_and_wrapped_notices_are_found(spark, words, monkeypatch):
+    plain = [" ".join(words[i : i + 1 + i % 12]) for i in range(400)]
+    monkeypatch.setattr(licences, "plain_paragraphs", lambda documents: plain)
+    mozilla = (
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not"
+        " distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the"
+        " following conditions\nare met:"
+    )
+    prose = " ".join(words[500:540])
+    texts = [f"{prose}.\n{mozilla}\n\n{prose}", f"{prose}\n\n{bsd}", "Licensed under the ISC License.", prose, f"{prose}\nReleased under the MIT License.\n{prose}"]
+    monkeypatch.setattr(licences, "table", lambda *_: rows(spark, texts))
+    found = {(r.doc_id, r.paragraph, r.notice, r.family, r.confirmed) for r in licences.document_licences(spark, "").collect()}
+    assert {row for row in found if row[0] in (1, 3, 4)} == {(1, 2, bsd, "bsd", True), (4, 1, "Released under the MIT License.", "mit", True)}
+    assert (0, 1, mozilla, "unknown") in {row[:4] for row in found}
+    assert (2, 0, "Licensed under the ISC License.", "unknown") in {row[:4] for row in found}

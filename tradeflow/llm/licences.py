@@ -1,10 +1,14 @@
-"""Licence notices in documents, by a paragraph classifier that templates confirm.
+"""Licence notices in documents, by a paragraph classifier.
 
 A logistic regression over hashed word pairs and single words names a paragraph's licence
 family. It learns from the notices below, with words left out and numbers changed, and from
-a sample of at most :data:`PLAIN` paragraphs of the corpus that name no licence. A paragraph
-is a notice if some licence is at least as likely as :data:`LICENSED`; if no family is as
-likely as :data:`SURE`, the family is unknown. The word sequences of a family's templates then confirm the family or not.
+a sample of at most :data:`PLAIN` paragraphs of the corpus that name no licence. A fifth of
+these is held out and sets how unlikely "no licence" must be in a notice. If no family is as
+likely as :data:`SURE`, the family is unknown. Each notice also says whether the word
+sequences of its family's templates confirm it; licences without a template stay unconfirmed.
+
+Lines that break within a sentence are joined first. If the joined text is no notice, its
+lines that look like one are judged without the others.
 """
 
 from __future__ import annotations
@@ -24,7 +28,8 @@ from tradeflow.llm.word_hashes import mixed, sequences, word_hashes
 BUCKETS = 1 << 13
 PLAIN = 2000
 COPIES = 24
-LICENSED = 0.8
+FALSE = 0.002
+STRICTEST, LOOSEST = 0.05, 0.5
 SURE = 0.5
 CONFIRMED = 0.5
 NONE, UNKNOWN = "none", "unknown"
@@ -67,9 +72,15 @@ NOTICES = {
         "Licensed under the terms of the vendor's license agreement.",
         "Released under a custom license; see the license file for the terms.",
         "Use of this material is subject to the license of its owner.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "If a copy of the license was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ),
 }
 LICENSING = re.compile(r"licen[cs]|copyright|\bspdx\b|redistribut|permission", re.IGNORECASE)
+#: A line break within a sentence; a blank line and a line that only names a licence end one.
+WRAPPED = re.compile(r"(?<![.!?:;\n])\n(?!\s*(?:\n|\Z)|[^\w\n]*SPDX-)")
 
 
 def spelled(text: str) -> str:
@@ -78,7 +89,7 @@ def spelled(text: str) -> str:
 
 
 def features(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed words and word pairs of a text's paragraphs: each one's bucket and paragraph, and the features per paragraph."""
+    """The distinct hashed words and word pairs of a text's lines: each one's bucket and line, and their number per line."""
     words, starts, data = word_hashes(spelled(text))
     breaks = np.flatnonzero(data == 10)
     paragraph = np.searchsorted(breaks, starts)
@@ -86,20 +97,22 @@ def features(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     together = paragraph[:-1] == paragraph[1:]
     owner = np.concatenate([paragraph, paragraph[:-1][together]])
     buckets = (np.concatenate([words, pairs[together]]) >> np.uint64(40)) % np.uint64(BUCKETS)
-    return buckets.astype(np.int64), owner, np.bincount(owner, minlength=len(breaks) + 1)
+    owner, buckets = np.divmod(np.unique(owner * BUCKETS + buckets.astype(np.int64)), BUCKETS)
+    return buckets, owner, np.bincount(owner, minlength=len(breaks) + 1)
 
 
 @dataclass
 class LicenceModel:
-    """The weights of each family, and the word sequences of its templates."""
+    """The weights of each family, the word sequences of its templates, and the chance of no licence that notices stay below."""
 
     families: list[str]
     weights: np.ndarray
     bias: np.ndarray
     templates: dict[str, list[np.ndarray]]
+    limit: float = LOOSEST
 
     def chances(self, text: str) -> np.ndarray:
-        """The probability of each family, for each paragraph of ``text``."""
+        """The probability of each family, for each line of ``text``."""
         buckets, owner, sizes = features(text)
         scores = np.stack(
             [np.bincount(owner, column[buckets], minlength=len(sizes)) for column in self.weights.T], axis=1
@@ -112,19 +125,37 @@ class LicenceModel:
         own = sequences(word_hashes(spelled(paragraph))[0], 3)
         return max((float(np.isin(template, own).mean()) for template in self.templates.get(family, ())), default=0.0)
 
+    def spans(self, text: str) -> list[tuple[int, int]]:
+        """The first line of each notice and the one after its last."""
+        joined = WRAPPED.sub(" ", text)
+        whole = self.chances(joined)[:, 0] < self.limit
+        if joined == text:
+            return [(at, at + 1) for at in np.flatnonzero(whole).tolist()]
+        data = np.frombuffer(text.encode(), np.uint8)
+        kept = np.frombuffer(joined.encode(), np.uint8)[data == 10] == 10
+        owner = np.append(0, np.cumsum(kept))
+        found = [(int(np.searchsorted(owner, at)), int(np.searchsorted(owner, at, "right"))) for at in np.flatnonzero(whole)]
+        likely = np.flatnonzero((self.chances(text)[:, 0] < LOOSEST) & ~whole[owner])
+        for run in np.split(likely, np.flatnonzero((np.diff(likely) > 1) | (np.diff(owner[likely]) > 0)) + 1):
+            if len(run):
+                found.append((int(run[0]), int(run[-1]) + 1))
+        return sorted(found)
+
     def notices(self, text: str) -> list[tuple[int, str, str, float, float, bool]]:
-        """Paragraph number, its text, family, probability, template similarity and confirmation of each notice."""
-        chances = self.chances(text)
-        found = np.flatnonzero(chances[:, self.families.index(NONE)] < 1 - LICENSED)
-        lines = text.split("\n") if len(found) else []
+        """First line, text, family, probability, template similarity and confirmation of each notice."""
+        spans = self.spans(text)
+        lines = text.split("\n") if spans else []
         out = []
-        for at in found.tolist():
-            family = self.families[best := int(chances[at].argmax())]
-            chance = float(chances[at, best])
+        for first, end in spans:
+            chances = self.chances(" ".join(lines[first:end]))[0]
+            if chances[0] >= self.limit:
+                continue
+            family, chance = self.families[best := int(chances[1:].argmax()) + 1], float(chances[best])
             if chance < SURE:
                 family = UNKNOWN
-            similarity = self.similarity(lines[at], family)
-            out.append((at, lines[at], family, chance, similarity, similarity >= CONFIRMED))
+            notice = "\n".join(lines[first:end])
+            similarity = self.similarity(notice, family)
+            out.append((first, notice, family, chance, similarity, similarity >= CONFIRMED))
         return out
 
 
@@ -139,8 +170,9 @@ def fit(plain: list[str]) -> LicenceModel:
                 kept = words[random.random(len(words)) > 0.1 * (copy % 3)]
                 texts.append(" ".join(kept) or notice)
                 labels.append(label)
-    texts += plain
-    labels += [0] * len(plain)
+    tested = random.random(len(plain)) < 0.2
+    texts += [text for text, test in zip(plain, tested, strict=True) if not test]
+    labels += [0] * (len(texts) - len(labels))
     rows = np.zeros((len(texts), BUCKETS), np.float32)
     for at, text in enumerate(texts):
         buckets, _, sizes = features(text.replace("\n", " "))
@@ -157,7 +189,13 @@ def fit(plain: list[str]) -> LicenceModel:
     templates = {
         family: [sequences(word_hashes(spelled(notice))[0], 3) for notice in notices] for family, notices in NOTICES.items()
     }
-    return LicenceModel(families, weights.astype(np.float64), bias, templates)
+    model = LicenceModel(families, weights.astype(np.float64), bias, templates)
+    held_out = [text.replace("\n", " ").split() for text, test in zip(plain, tested, strict=True) if test]
+    pieces = {" ".join(words[:size]) for words in held_out for size in (1, 3, 6, 12, len(words))}
+    if pieces:
+        chances = model.chances("\n".join(sorted(pieces)))[:, 0]
+        model.limit = float(np.clip(np.quantile(chances, FALSE), STRICTEST, LOOSEST))
+    return model
 
 
 def plain_paragraphs(documents: DataFrame) -> list[str]:
@@ -171,7 +209,7 @@ def plain_paragraphs(documents: DataFrame) -> list[str]:
 
 
 def scan(documents: DataFrame, model: LicenceModel) -> DataFrame:
-    """One row per licence notice in ``text``: doc_id, paragraph (from 0), notice, family, probability, similarity, confirmed."""
+    """One row per licence notice in ``text``: doc_id, paragraph (its first line, from 0), notice, family, probability, similarity, confirmed."""
 
     def notices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,6 +230,6 @@ def scan(documents: DataFrame, model: LicenceModel) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every licence notice in the documents that a template confirms."""
+    """Every licence notice in the documents, and whether a template confirms it."""
     documents = table(spark, folder, "documents")
-    return scan(documents, fit(plain_paragraphs(documents))).where("confirmed")
+    return scan(documents, fit(plain_paragraphs(documents)))
