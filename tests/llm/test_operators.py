@@ -178,3 +178,17 @@ def test_licences_without_a_template_and_wrapped_notices_are_found(spark, words,
     assert {row for row in found if row[0] in (1, 3, 4)} == {(1, 2, bsd, "bsd", True), (4, 1, "Released under the MIT License.", "mit", True)}
     assert (0, 1, mozilla, "unknown") in {row[:4] for row in found}
     assert (2, 0, "Licensed under the ISC License.", "unknown") in {row[:4] for row in found}
+
+
+def test_main_text_keeps_titles_leads_and_all_sections():
+    long, longer = "Long text. " * 40, "Longer text. " * 80
+    nested = f"<h1>Title</h1><p>Lead</p><section class=a><p>{long}</p><ul><li>One<li>Two</ul></section><section class=b><p>{longer}</p></section>"
+    expected = ["Title", "Lead", long.strip(), "One", "Two", longer.strip()]
+    menu = "<div><ul><li><a href=/>Home</a><li><a href=/a>About</a></ul></div>"
+    for page in (f"<body>{menu}<article>{nested}</article>", f"<body>{menu}<div class=x>{nested}</div>"):
+        found = pages.blocks(page)
+        inner = (*pages.best_container(found), "section.b")
+        for path in (pages.best_container(found), inner, ()):
+            assert pages.main_text(found, path).split("\n") == expected
+    teaser = pages.blocks(f"<body><div class=x>{nested}</div><article><p>Read on</p></article>")
+    assert pages.main_text(teaser, ("body", "article")).split("\n")[:6] == expected

@@ -1,15 +1,16 @@
 """Main text of web pages by the container paths that the pages of a host agree on.
 
-Each page names the container with the best score (text in it, less the text of links).
-The paths of these containers, written as tags with their classes and without numbers, are
-counted per host in Spark. Every page of a host then gives the text in its winning path; a
-page without that path gives the text in its own best container.
+Each page names the outermost article or main element, if most of its text is in one, and
+else the innermost container around all text that isn't mostly links. The paths of these
+containers, written as tags with their classes and without numbers, are counted per host in
+Spark. Every page of a host then gives the text in its winning path; a page that has much of
+its own container's text elsewhere gives the text in its own container.
 """
 
 from __future__ import annotations
 
+import os
 import re
-from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -45,6 +46,9 @@ CLOSES = {
     "option": {"option"},
 }
 LISTS = frozenset("ul ol dl table article section div main body".split())
+CONTAINERS = frozenset("html body main article section div td".split())
+#: The share of a page's own container that a host's path must hold to replace it.
+NEARLY = 0.9
 
 
 @dataclass
@@ -128,27 +132,41 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
+def unlinked(page: list[Block], path: tuple[str, ...] = ()) -> int:
+    """How many letters outside links the blocks within ``path`` have."""
+    return sum(max(len(block.text) - block.linked, 0) for block in page if block.path[: len(path)] == path)
+
+
+def around(paths: list[tuple[str, ...]]) -> tuple[str, ...]:
+    """The innermost path that all ``paths`` lie in."""
+    return tuple(os.path.commonprefix(paths)) if paths else ()
+
+
 def best_container(page: list[Block]) -> tuple[str, ...]:
-    """The path of the container with the most text, less that of links; a block counts half for the one around its own."""
-    scores: Counter[tuple[str, ...]] = Counter()
+    """The path of the container with the page's text: its titles, leads and all sections."""
+    articles = set()
     for block in page:
-        worth = len(block.text) - 2 * block.linked
-        scores[block.path[:-1]] += worth
-        scores[block.path[:-2]] += worth / 2
-    for path in ((step for block in page for step in [block.path])):
-        for depth, step in enumerate(path):
-            if step.split(".")[0] in ("article", "main"):
-                scores[path[: depth + 1]] += 25
-    return max(scores, key=lambda path: (scores[path], -len(path), path), default=())
+        depth = next((i for i, step in enumerate(block.path, 1) if step.split(".")[0] in ("article", "main")), None)
+        if depth:
+            articles.add(block.path[:depth])
+    found = around(sorted(articles))
+    if found and 2 * unlinked(page, found) > unlinked(page):
+        return found
+    texts = [block.path for block in page if 2 * block.linked < len(block.text)] or [block.path for block in page]
+    found = around(texts)
+    # A single block is no container, nor is a list or paragraph without the one around it.
+    while len(found) > 1 and found[-1].split(".")[0] not in CONTAINERS:
+        found = found[:-1]
+    return found
 
 
 def main_text(page: list[Block], path: tuple[str, ...]) -> str:
-    """The blocks within ``path``, one per line; within the page's own best container, if it has no such path."""
-    own = [block.text for block in page if block.path[: len(path)] == path] if path else []
-    if not own and page:
-        path = best_container(page)
-        own = [block.text for block in page if block.path[: len(path)] == path]
-    return "\n".join(own)
+    """The blocks within ``path``, one per line; within the page's own best container, if ``path`` lacks much of its text."""
+    own = best_container(page)
+    missing = [block for block in page if block.path[: len(own)] == own and block.path[: len(path)] != path]
+    if not path or unlinked(missing) > (1 - NEARLY) * unlinked(page, own) or not any(b.path[: len(path)] == path for b in page):
+        path = own
+    return "\n".join(block.text for block in page if block.path[: len(path)] == path)
 
 
 def host(url: Column) -> Column:
