@@ -7,7 +7,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tradeflow.llm import adaptive_scan, bit_sliced, language_id, licences, mixing, near_duplicates, pages, repeated_passages
 from tradeflow.llm.bpe import WordBpe, round_trip_digests
@@ -192,3 +194,25 @@ def test_main_text_keeps_titles_leads_and_all_sections():
             assert pages.main_text(found, path).split("\n") == expected
     teaser = pages.blocks(f"<body><div class=x>{nested}</div><article><p>Read on</p></article>")
     assert pages.main_text(teaser, ("body", "article")).split("\n")[:6] == expected
+
+
+def test_classes_meet_in_all_their_texts(spark, words, monkeypatch):
+    def signed_alike(texts):
+        return F.struct(
+            F.substring(texts, 1, 1).cast("binary").alias("words"),
+            F.array(F.lit(1).cast("long")).alias("bands"),
+        )
+
+    # Chains a-c-d and b-e-f, whose only link is that of d and f; g is apart.
+    similar = {"ac", "cd", "be", "ef", "df"}
+
+    @F.arrow_udf("boolean")
+    def linked(ones: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(ones.to_pylist(), others.to_pylist(), strict=True)
+        return pa.array(["".join(sorted(pair)) in similar for pair in pairs])
+
+    monkeypatch.setattr(near_duplicates, "signed", signed_alike)
+    monkeypatch.setattr(near_duplicates, "similar", linked)
+    monkeypatch.setattr(near_duplicates, "HUBS", 1)
+    found = {row.doc_id: row.class_id for row in near_duplicates.duplicate_classes(rows(spark, list("abcdefg"))).collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 0, 6: 6}

@@ -8,8 +8,9 @@ coordinate with the probability of the documents' weighted Jaccard similarity.
 
 Texts with the same words are one class from the start. Of the other texts, those that agree
 in a whole band meet the smallest one of the band's group, and the runs of words of both
-decide. Of each class in a group the smallest text then meets those of the other classes, a
-few at a time, until all have met.
+decide. While a group has more than one class, a few texts outside its largest class then
+meet all texts of the other classes. In the end any two texts of a group have met or are in
+one class.
 """
 
 from __future__ import annotations
@@ -156,20 +157,25 @@ def classes(rows: DataFrame, documents: DataFrame) -> DataFrame:
     tried = stored(open_groups.groupBy("node").agg(F.min("hub").alias("hub")).where("node != hub"), "pairs")
     links = verified(tried, texts)
     labels = components(links)
-    sides = open_groups
+    sides = open_groups.select("band", "node")
     place = F.row_number().over(Window.partitionBy("band").orderBy("node"))
     while True:
-        # Of each class in a group the smallest text goes on. All meet the next few hubs, which are then done.
-        named = sides.select("band", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        left = stored(named.groupBy("band", "label").agg(F.min("node").alias("node")).select("band", "node"), "sides")
-        hubs = left.withColumn("place", place).where(F.col("place") <= HUBS).select("band", F.col("node").alias("hub"))
-        met = stored(left.join(hubs, "band").where("node > hub"), "met")
-        if met.isEmpty():
+        named = sides.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        sizes = named.groupBy("band", "label").agg(F.count("*").alias("size"))
+        largest = sizes.groupBy("band").agg(F.max(F.struct("size", "label")).alias("most"), F.count("*").alias("classes"))
+        mixed_groups = largest.where("classes > 1").select("band", F.col("most.label").alias("largest"))
+        left = stored(named.join(mixed_groups, "band"), "sides")
+        if left.isEmpty():
             return labels
-        sides = met.groupBy("band", "node").agg(F.count("*").alias("hubs")).where(F.col("hubs") == HUBS)
-        fresh = stored(met.select("node", "hub").distinct().join(tried, ["node", "hub"], "left_anti"), "pairs")
-        found = verified(fresh, texts)
+        # These texts meet all others of their group now, so the next round goes on without them.
+        chosen = left.where("label != largest").withColumn("place", place).where(F.col("place") <= HUBS)
+        hubs = stored(chosen.select("band", F.col("node").alias("hub"), F.col("label").alias("hub_label")), "hubs")
+        met = left.join(hubs, "band").where("label != hub_label")
+        pairs = met.select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct()
+        fresh = stored(pairs.join(tried, ["node", "hub"], "left_anti"), "pairs")
+        sides = left.select("band", "node").join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti")
         tried = tried.union(fresh)
+        found = verified(fresh, texts)
         if not found.isEmpty():
             links = links.union(found)
             labels = components(links)
