@@ -216,3 +216,12 @@ def test_classes_meet_in_all_their_texts(spark, words, monkeypatch):
     monkeypatch.setattr(near_duplicates, "HUBS", 1)
     found = {row.doc_id: row.class_id for row in near_duplicates.duplicate_classes(rows(spark, list("abcdefg"))).collect()}
     assert found == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 0, 6: 6}
+
+
+def test_clean_short_texts_keep_their_language(spark):
+    usual = ["the cat sat with the other that thing was there", "this is what they thought with those others"]
+    texts = [f"{usual[i % 2]} {usual[i // 2 % 2]}" for i in range(20)] + ["zygotic quixotry", "what was there", "the cat"]
+    model = language_id.fit(rows(spark, texts))
+    assert not any(model.nearest(text)[2] for text in ["they sat", "quick cat", "was this there", *texts])
+    few = language_id.fit(rows(spark, ["the cat sat with the other that thing was there", "this is what they thought with those"]))
+    assert not few.nearest("they sat")[2]

@@ -3,8 +3,10 @@
 A text is a unit vector of TF-IDF weights of its letter sequences (one to three letters,
 word edges included), hashed to :data:`BUCKETS` places. Document frequencies cover all
 training documents; the centroids come from a spherical k-means over a sample of at most
-:data:`SAMPLE` documents per language. A text farther from every centroid than the
-farthest training text, with a margin, is rejected.
+:data:`SAMPLE` documents per language. Each sampled
+text is also held out once, to see how far from its language's other texts a text may be. A
+text is rejected if it is farther than that, with a margin, from the centroids of every
+language.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from tradeflow.llm.shared import table
 BUCKETS = 4096
 SAMPLE = 600
 CENTROIDS = 3
+FOLDS = 5
 MARGIN = 0.6
 UNDETERMINED = "und"
 CHUNK = 1 << 20
@@ -53,7 +56,7 @@ def letter_counts(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Inverse document frequencies, and the centroids with their languages and lowest similarities."""
+    """Inverse document frequencies, and the centroids with their languages and the lowest cosines that these accept."""
 
     weights: np.ndarray
     centroids: np.ndarray
@@ -65,13 +68,13 @@ class LanguageModel:
         return found / max(float(np.linalg.norm(found)), 1e-12)
 
     def nearest(self, text: str | None) -> tuple[str, float, bool]:
-        """The language of the nearest centroid, the cosine to it, and whether it is too far to be believed."""
+        """The language of the nearest centroid, the cosine to it, and whether no centroid accepts it."""
         vector = self.vector(text or "")
         if not self.languages or not vector.any():
             return UNDETERMINED, 0.0, True
         cosines = self.centroids @ vector
         best = int(cosines.argmax())
-        return self.languages[best], min(max(float(cosines[best]), 0.0), 1.0), bool(cosines[best] < self.lowest[best])
+        return self.languages[best], min(max(float(cosines[best]), 0.0), 1.0), not (cosines >= self.lowest).any()
 
 
 def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -92,8 +95,8 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return found[:-1], int(found[-1])
 
 
-def clustered(vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unit centroids of up to ``count`` clusters, and each one's lowest cosine to a member."""
+def clustered(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Unit centroids of up to ``count`` clusters."""
     centroids = vectors[[0]]
     while len(centroids) < min(count, len(vectors)):  # the next one starts at the text farthest from the others
         centroids = np.vstack([centroids, vectors[(vectors @ centroids.T).max(1).argmin()]])
@@ -101,9 +104,16 @@ def clustered(vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         nearest = (vectors @ centroids.T).argmax(1)
         sums = np.vstack([vectors[nearest == i].sum(0) if (nearest == i).any() else c for i, c in enumerate(centroids)])
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    cosines = vectors @ centroids.T
-    nearest = cosines.argmax(1)
-    return centroids, np.array([cosines[nearest == i, i].min(initial=1.0) for i in range(len(centroids))])
+    return centroids
+
+
+def lowest_held_out(vectors: np.ndarray, count: int) -> float | None:
+    """The lowest cosine of a text to the nearest centroid of texts without it; none for a single text."""
+    if len(vectors) < 2:
+        return None
+    fold = np.arange(len(vectors)) % FOLDS
+    parts = [(vectors[fold == i], vectors[fold != i]) for i in range(min(FOLDS, len(vectors)))]
+    return min(float((tested @ clustered(others, count).T).max(1).min()) for tested, others in parts)
 
 
 def fit(documents: DataFrame) -> LanguageModel:
@@ -121,21 +131,24 @@ def fit(documents: DataFrame) -> LanguageModel:
         vectors = vectors[vectors.any(1)]
         if not len(vectors):
             return pd.DataFrame({"lang": [], "centroid": [], "lowest": []})
-        found, lowest = clustered(vectors, CENTROIDS)
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": found.tolist(), "lowest": lowest})
+        found = clustered(vectors, CENTROIDS)
+        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": found.tolist(), "lowest": lowest_held_out(vectors, CENTROIDS)})
 
     made = (
         ranked.where(F.col("place") <= SAMPLE)
         .select("lang", "text")
         .groupBy("lang")
         .applyInPandas(centroids, "lang string, centroid array<float>, lowest double")
-        .orderBy("lang", "lowest", "centroid")
+        .orderBy("lang", "centroid")
         .collect()
     )
     if made:
         model.centroids = np.array([row.centroid for row in made], np.float32)
         model.languages = [row.lang for row in made]
-        model.lowest = MARGIN * np.array([row.lowest for row in made])
+        # A language with a single text has none to hold out and takes the widest limit of the others.
+        known_limits = [row.lowest for row in made if row.lowest is not None and row.lowest == row.lowest]
+        widest = min(known_limits, default=0.0)
+        model.lowest = MARGIN * np.array([row.lowest if row.lowest in known_limits else widest for row in made])
     return model
 
 
