@@ -225,3 +225,11 @@ def test_clean_short_texts_keep_their_language(spark):
     assert not any(model.nearest(text)[2] for text in ["they sat", "quick cat", "was this there", *texts])
     few = language_id.fit(rows(spark, ["the cat sat with the other that thing was there", "this is what they thought with those"]))
     assert not few.nearest("they sat")[2]
+
+
+def test_large_components_have_exact_products(spark):
+    vectors = [[5000.0, 1.0], [-6000.5, 2.0], [0.5, 3.0], [7000.0, -1.0]]
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    whole = np.floor(np.array(vectors) * 256).astype(int)
+    got = [(r.vec_id, r.score) for r in bit_sliced.top_products(frame, frame.where("vec_id = 0"), 3).orderBy("rank").collect()]
+    assert got == sorted(((i, int(whole[i] @ whole[0])) for i in (1, 2, 3)), key=lambda pair: -pair[1])

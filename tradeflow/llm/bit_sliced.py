@@ -21,7 +21,8 @@ from tradeflow.llm.vectors import blocks, matrix, usable
 SCALE = 256
 GROUP = 4
 QUERY_ROWS = 512
-LARGEST = 1 << 20
+LARGEST = 1 << 60
+BITS = 128
 
 
 class BitSlices:
@@ -54,7 +55,7 @@ class BitSlices:
         adds the complement, which differs from that by the same number in all rows.
         """
         sign = int(np.abs(query).max(initial=0)).bit_length()
-        columns: list[list[np.ndarray]] = [[] for _ in range(64)]
+        columns: list[list[np.ndarray]] = [[] for _ in range(BITS)]
         for first, sums in zip(range(0, len(query), GROUP), self.groups, strict=True):
             part = query[first : first + GROUP].tolist()
             for bit in range(sign + 1):
@@ -100,7 +101,7 @@ def added(columns: list[list[np.ndarray]], words: int) -> list[np.ndarray]:
 
 
 def quantised(vectors: np.ndarray) -> np.ndarray:
-    """floor(256 x) of every component; scores of larger ones than :data:`LARGEST` would not fit 64 bits."""
+    """floor(256 x) of every component, up to :data:`LARGEST`."""
     found = np.floor(vectors * SCALE)
     if np.abs(found).max(initial=0) > LARGEST:
         raise ValueError(f"a component is beyond {LARGEST / SCALE:g}")
@@ -128,9 +129,12 @@ def top_products(embeddings: DataFrame, queries: DataFrame, count: int) -> DataF
                     last, values = (row["block"], width), quantised(vectors)
                     index = BitSlices(values)
                 query_ids, vectors = matrix(row["query_ids"], row["query_vectors"], row["query_dimensions"], width)
+                asked_values = quantised(vectors)
+                if width * int(np.abs(values).max(initial=0)) * int(np.abs(asked_values).max(initial=0)) >= 1 << 63:
+                    raise ValueError("scores may not fit 64 bits")
                 order = np.argsort(ids, kind="stable")
                 found = [[], [], []]
-                for query_id, query in zip(query_ids, quantised(vectors), strict=True):
+                for query_id, query in zip(query_ids, asked_values, strict=True):
                     first, end = np.searchsorted(ids, [query_id, query_id + 1], sorter=order)
                     others = np.ones(len(ids), bool)
                     others[order[first:end]] = False
