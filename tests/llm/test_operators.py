@@ -233,3 +233,12 @@ def test_large_components_have_exact_products(spark):
     whole = np.floor(np.array(vectors) * 256).astype(int)
     got = [(r.vec_id, r.score) for r in bit_sliced.top_products(frame, frame.where("vec_id = 0"), 3).orderBy("rank").collect()]
     assert got == sorted(((i, int(whole[i] @ whole[0])) for i in (1, 2, 3)), key=lambda pair: -pair[1])
+
+
+def test_small_lists_still_give_all_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(adaptive_scan, "LIST_ROWS", 5)
+    monkeypatch.setattr(adaptive_scan, "lists_to_probe", lambda *_: 1)
+    vectors = np.repeat(np.eye(20), 5, axis=0) + np.random.default_rng(3).normal(scale=0.01, size=(100, 20))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = adaptive_scan.nearest_neighbours(frame, frame.where("vec_id % 10 = 0"), 12)
+    assert {row["count"] for row in found.groupBy("query_id").count().collect()} == {12}

@@ -136,22 +136,27 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int) ->
     centres = centroids(sample, min(LISTS, max(1, common["count"] // LIST_ROWS), len(drawn)))
     probed = lists_to_probe(sample, centres, count)
 
-    def nearest_lists(number: int):
+    def nearest_lists(number: int, sizes: np.ndarray):
+        """The ``number`` nearest lists, and the next ones until they hold more than ``count`` rows."""
+
         @F.arrow_udf(T.ArrayType(T.IntegerType()))
         def found(vectors: pa.Array) -> pa.Array:
             matrix = np.array(vectors.to_pylist(), float)
-            order = np.argsort(-(matrix @ centres.T), axis=1, kind="stable")[:, :number]
-            return pa.array(order.astype(np.int32).tolist(), pa.list_(pa.int32()))
+            order = np.argsort(-(matrix @ centres.T), axis=1, kind="stable").astype(np.int32)
+            ends = np.maximum(number, (np.cumsum(sizes[order], axis=1) <= count).sum(1) + 1)
+            return pa.array([lists[:end] for lists, end in zip(order, ends, strict=True)], pa.list_(pa.int32()))
 
         return found("embedding")
 
-    def assigned(found: DataFrame, number: int, name: str) -> DataFrame:
-        listed = stored(found.where(alike).select(F.explode(nearest_lists(number)).alias("list"), "vec_id", "embedding"), name)
-        return stored(in_blocks(listed, dict(listed.groupBy("list").count().collect())), f"{name}-blocks")
+    def assigned(found: DataFrame, number: int, name: str, held: np.ndarray) -> tuple[DataFrame, dict[int, int]]:
+        listed = stored(found.where(alike).select(F.explode(nearest_lists(number, held)).alias("list"), "vec_id", "embedding"), name)
+        sizes = dict(listed.groupBy("list").count().collect())
+        return stored(in_blocks(listed, sizes), f"{name}-blocks"), sizes
 
-    index = assigned(rows, 1, "lists")
+    index, sizes = assigned(rows, 1, "lists", np.full(len(centres), count + 1))
     wanted = usable(queries).where(F.exists("embedding", lambda x: x != 0)).dropDuplicates(["vec_id"])
-    asked = assigned(wanted, probed, "queries").toDF("list", "query_ids", "query_vectors")
+    held = np.array([sizes.get(at, 0) for at in range(len(centres))])
+    asked = assigned(wanted, probed, "queries", held)[0].toDF("list", "query_ids", "query_vectors")
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, block = None, None
