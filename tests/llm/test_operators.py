@@ -15,6 +15,7 @@ from tradeflow.llm import adaptive_scan, bit_sliced, language_id, licences, mixi
 from tradeflow.llm.bpe import WordBpe, round_trip_digests
 from tradeflow.llm.shared import scratch, tokenizer, tokenizer_spec
 from tradeflow.llm.token_files import Shard, ShardWriter, id_width, pack, token_index, unpack, write_token_files
+from tradeflow.llm.word_hashes import word_hashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, key string"
 ODD_TEXTS = [None, "", " ", "Hello  World's 12 ½ñ\n", "ΣΑΣ İß <|endoftext|>x", "a" * 3000, "\x1c  \t end "]
@@ -242,3 +243,11 @@ def test_small_lists_still_give_all_neighbours(spark, monkeypatch):
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = adaptive_scan.nearest_neighbours(frame, frame.where("vec_id % 10 = 0"), 12)
     assert {row["count"] for row in found.groupBy("query_id").count().collect()} == {12}
+
+
+def test_words_beyond_ascii_are_told_apart():
+    assert len(word_hashes("我们今天去学校。他们　也去")[0]) == 11
+    assert len(word_hashes("ไปไหน")[0]) == 5
+    assert (word_hashes("«Été» – déjà…")[0] == word_hashes("été déjà")[0]).all()
+    one = "".join(chr(0x4E00 + i * 7) for i in range(300))
+    assert near_duplicates.similarity(near_duplicates.elements(one), near_duplicates.elements(one[:150] + "新" + one[151:])) > 0.9
