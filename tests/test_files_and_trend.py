@@ -25,12 +25,14 @@ def test_csv_round_trip_keeps_text_nulls_and_doubles(spark):
         ("  padded  ", None, 1e-17, None),
         ("Côte d'Ivoire", "鲨鱼; ray", 123456789.123456789, 3),
         ("", "NAN", -0.0, 4),
+        ("NA", '"NA"', 2.5, 5),
+        ("one\ntwo,\r\n\"three", "\n", 1.0, 6),
     ]
     df = spark.createDataFrame(data, "a string, b string, x double, n int")
     path = write_csv(df, os.path.join(scratch(), "t"))
     back = read_csv(spark, path, df.schema)
     assert sorted(rows(back), key=str) == sorted(rows(df), key=str)
-    text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in os.listdir(path) if f.endswith(".csv"))
+    text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in os.listdir(path) if f.startswith("part-"))
     assert "NA" in text.split("\n")[2] or ",NA," in text  # NULL is written as a bare NA
 
 

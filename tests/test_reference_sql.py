@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck, rows
 from tradeflow import catalog, catalog_sql
-from tradeflow.plans import allocation_sql, extract_sql, resolved_sql, risk_sql, shares_sql
+from tradeflow.plans import allocation_sql, extract_sql, resolved_sql, risk_sql, shares_sql, taxon_names_sql, version_breaks_sql
 
 CASES = {
     "normalize_taxonomy": (catalog.normalize_taxonomy, allocation_sql.NORMALIZE_TAXONOMY),
@@ -81,6 +81,10 @@ CASES = {
     "producer_risk": (catalog.producer_risk, risk_sql.PRODUCER_RISK),
     "consumer_risk": (catalog.consumer_risk, risk_sql.CONSUMER_RISK),
     "risk_comparison": (catalog.risk_comparison, risk_sql.RISK_COMPARISON),
+    "threatened_consumption_series": (catalog.threatened_consumption_series, risk_sql.THREATENED_CONSUMPTION_SERIES),
+    "species_report": (catalog.species_report, resolved_sql.SPECIES_REPORT),
+    "lost_name_matches": (catalog.lost_name_matches, taxon_names_sql.LOST_NAME_MATCHES),
+    "version_break_effects": (catalog.version_break_effects, version_breaks_sql.VERSION_BREAK_EFFECTS),
 }
 
 # Jobs whose inputs have no conflict-free taxonomy in the odd-row copy.
@@ -89,7 +93,8 @@ NEEDS_CLEAN_TAXONOMY = {
     if name in {"normalize_taxonomy", "prepare_landings", "reconcile_totals", "species_level_ledger",
                 "allocation_weights", "landings_ledger", "latent_landings", "disaggregate_flows",
                 "unmatched_flows", "allocation_audit", "retained_vs_exported", "status_rankings",
-                "status_flow_links", "producer_risk", "consumer_risk", "risk_comparison"}
+                "status_flow_links", "producer_risk", "consumer_risk", "risk_comparison",
+                "threatened_consumption_series", "species_report"}
     or name.startswith("resolved_")
 }
 

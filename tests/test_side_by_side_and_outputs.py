@@ -12,6 +12,7 @@ from tradeflow import catalog
 from tradeflow.plans.allocation import reconcile_totals
 from tradeflow.plans.risk import risk_comparison
 from tradeflow.session import output_dir
+from tradeflow.sources import saved
 
 
 def test_reconcile_merges_keys_from_both_sides(spark):
@@ -48,13 +49,15 @@ def test_risk_comparison_keeps_one_sided_countries(spark):
     }
 
 
-def test_rerun_in_one_application_replaces_written_output(spark, sf0001):
-    first = catalog.export_summary(spark, sf0001).count()
-    second = catalog.export_summary(spark, sf0001).count()
-    assert first == second > 0
+def test_a_rerun_replaces_the_output_and_leaves_earlier_files(spark, sf0001):
+    first = catalog.export_summary(spark, sf0001)
+    second = catalog.export_summary(spark, sf0001)
     folder = output_dir(spark, "export_summary", sf0001)
-    assert folder.endswith(spark.sparkContext.applicationId)
+    assert spark.sparkContext.applicationId not in folder
     assert output_dir(spark, "export_summary", sf0001 + "/") == folder
+    assert sorted(rows(first)) == sorted(rows(second)) != []
+    files = saved.current(spark, f"{folder}/elasmo_export_shares").files
+    assert all(files in file for file in spark.read.text(files).inputFiles())
 
 
 def test_same_job_over_other_tables_gets_its_own_folder(spark, sf0001, sf001):

@@ -4,28 +4,30 @@ Each function takes a ``SparkSession`` and the folder holding ``consumption.parq
 ``sciname_metadata.parquet`` and the other tables, and returns the job's result as a lazy
 DataFrame.  Jobs that hand data on as files (the extract, the saved series, the resolved
 flows, the modellers' tables) also write them to the session's output folder (see
-:func:`tradeflow.session.output_dir`): one folder per application, which a second run of
-the job in the same application replaces.
+:func:`tradeflow.session.output_dir`), where a rerun replaces them as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.constants import FOREIGN, FOREIGN_STEP_2, TRADE_LINK_STAGES
+from tradeflow.constants import FOREIGN, FOREIGN_STEP_2, SERIES_YEARS, TRADE_LINK_STAGES
 from tradeflow.functions.columns import collapse_channel, is_foreign
 from tradeflow.functions.joins import broadcast_if_bounded
 from tradeflow.operators.links import flow_links as _flow_links
 from tradeflow.operators.ranking import top_n_breakdown as _top_n_breakdown
 from tradeflow.operators.series import series_by_category as _series_by_category
 from tradeflow.operators.series import series_faceted as _series_faceted
-from tradeflow.plans import allocation, extract, resolved, risk, shares
+from tradeflow.plans import allocation, extract, resolved, risk, shares, taxon_names
+from tradeflow.plans.version_breaks import version_break_effects as _version_break_effects
+from tradeflow.refresh import SavedStages
 from tradeflow.session import output_dir
+from tradeflow.sources import saved
 from tradeflow.sources.files import read_csv, write_csv, write_parquet
 from tradeflow.sources.profile import table_profile as _table_profile
 from tradeflow.sources.schemas import CONSUMPTION
@@ -53,6 +55,7 @@ class Inputs:
         self.spark = spark
         self.tables_dir = tables_dir
         self.tables = Tables(spark, tables_dir)
+        self.stages: SavedStages | None = None
 
     def bound(self, name: str) -> int:
         """Row count of a whole input table: the proven bound behind each broadcast."""
@@ -62,7 +65,8 @@ class Inputs:
         return extract.shark_taxon_names(self.tables.sciname_metadata, distinct=distinct)
 
     def extract(self) -> DataFrame:
-        return self._extract
+        """The extract; in :func:`saved_inputs`, as it was saved."""
+        return self.stages.read("extract") if self.stages else self._extract
 
     @cached_property
     def _extract(self) -> DataFrame:
@@ -85,14 +89,20 @@ class Inputs:
 
     def status_rows(self) -> DataFrame:
         scores = risk.score_status(self.tables.red_list)
-        return risk.with_status(self.allocation().disaggregated, scores, scores_bound=self.bound("red_list"))
+        return risk.with_status(self.resolved(), scores, scores_bound=self.bound("red_list"))
 
-    def out(self, job: str) -> str:
-        return output_dir(self.spark, job, self.tables_dir)
+    def save(self, df: DataFrame, job: str, name: str, write: Callable[..., str] = write_parquet, **options) -> str:
+        """Write ``df`` as the current result ``name`` of ``job`` and return where its files are."""
+        with saved.replacing(self.spark, f"{output_dir(self.spark, job, self.tables_dir)}/{name}") as path:
+            return write(df, path, **options)
 
     def allocation(self) -> allocation.Allocation:
         return self._allocation
 
+    def resolved(self) -> DataFrame:
+        """The allocated flows; in :func:`saved_inputs`, as they were saved."""
+        return self.stages.read("flows") if self.stages else self.allocation().disaggregated
+
     @cached_property
     def _allocation(self) -> allocation.Allocation:
         flows = allocation.mean_annual_flows(self.extract())
@@ -121,6 +131,20 @@ def shared_inputs(spark: SparkSession, tables_dir: str) -> Iterator[Inputs]:
             del _SHARED[key]
 
 
+@contextmanager
+def saved_inputs(spark: SparkSession, tables_dir: str) -> Iterator[Inputs]:
+    """Within the block, every job over ``tables_dir`` starts from the saved extract and the
+    saved allocated flows, which are first rebuilt if a table they depend on has changed."""
+    with shared_inputs(spark, tables_dir) as inputs:
+        before, stages = inputs.stages, SavedStages(inputs.tables, output_dir(spark, "stages", tables_dir))
+        stages.refresh("flows")
+        inputs.stages = stages
+        try:
+            yield inputs
+        finally:
+            inputs.stages = before
+
+
 # --- extraction -------------------------------------------------------------------------
 
 
@@ -188,7 +212,42 @@ def latent_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def disaggregated_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The resolved flows (not written)."""
-    return Inputs(spark, tables_dir).allocation().disaggregated
+    return Inputs(spark, tables_dir).resolved()
+
+
+def threatened_consumption_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each consumer's tonnes of threatened, other and unassessed species per year, 1996-2023.
+
+    Every year is allocated on its own, against the full reported landings.
+    """
+    inp = Inputs(spark, tables_dir)
+    keys = ["year", "source_country_iso3c", "consumer_iso3c", "sciname"]
+    yearly = allocation.Allocation(
+        inp.extract().groupBy(*keys).agg(F.sum("consumption_live_t").alias("consumption_live_t")),
+        inp.tables.landings,
+        inp.tables.taxonomy,
+        landings_bound=inp.bound("landings"),
+        taxonomy_bound=inp.bound("taxonomy"),
+        years=SERIES_YEARS,
+        checkpoint=True,
+    )
+    return risk.threatened_consumption(yearly, risk.score_status(inp.tables.red_list), scores_bound=inp.bound("red_list"))
+
+
+def lost_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names of flows, landings and Red List that the checklist lacks, and what they may mean."""
+    inp = Inputs(spark, tables_dir)
+    flows = allocation.mean_annual_flows(inp.extract())
+    lost = taxon_names.lost_names(flows, inp.tables.landings, inp.tables.red_list, inp.tables.taxonomy)
+    return taxon_names.name_matches(lost, inp.tables.taxonomy)
+
+
+def version_break_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Real changes and effects of the trade-code version at each switch of versions."""
+    inp = Inputs(spark, tables_dir)
+    bound = inp.bound("sciname_metadata") + 1
+    flows = extract.extract_flows(inp.tables.consumption, inp.shark_names(), windows=None, names_bound=bound)
+    return _version_break_effects(flows)
 
 
 def unmatched_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,10 +269,9 @@ def disaggregate_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     inp = Inputs(spark, tables_dir)
     alloc = inp.allocation()
-    out = inp.out("disaggregate_flows")
-    resolved_path = write_csv(alloc.disaggregated, f"{out}/consumption_resolved")
-    write_parquet(alloc.unmatched_flows, f"{out}/consumption_unmatched")
-    write_csv(alloc.audit, f"{out}/allocation_audit")
+    resolved_path = inp.save(alloc.disaggregated, "disaggregate_flows", "consumption_resolved", write_csv)
+    inp.save(alloc.unmatched_flows, "disaggregate_flows", "consumption_unmatched")
+    inp.save(alloc.audit, "disaggregate_flows", "allocation_audit", write_csv)
     return read_csv(spark, resolved_path, alloc.disaggregated.schema)
 
 
@@ -223,9 +281,8 @@ def disaggregate_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_shark_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract shark flows, write them and the taxon name table, return the written extract."""
     inp = Inputs(spark, tables_dir)
-    out = inp.out("extract_shark_consumption")
-    path = write_parquet(inp.extract(), f"{out}/consumption_sharks")
-    write_parquet(inp.tables.sciname_metadata, f"{out}/sciname")
+    path = inp.save(inp.extract(), "extract_shark_consumption", "consumption_sharks")
+    inp.save(inp.tables.sciname_metadata, "extract_shark_consumption", "sciname")
     return read_table(spark, path, CONSUMPTION, "extract")
 
 
@@ -233,7 +290,7 @@ def extract_shark_production_job(spark: SparkSession, tables_dir: str) -> DataFr
     """Extract shark production records, write them and return the written table."""
     inp = Inputs(spark, tables_dir)
     prod = extract_shark_production(spark, tables_dir)
-    path = write_parquet(prod, f"{inp.out('extract_shark_production')}/prod_sharks")
+    path = inp.save(prod, "extract_shark_production", "prod_sharks")
     return spark.read.schema(prod.schema).parquet(path)
 
 
@@ -241,11 +298,8 @@ def consistent_hs_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One HS version per year over all taxa, saved as Parquet partitioned by version and
     year, and read back from the saved copy."""
     inp = Inputs(spark, tables_dir)
-    path = write_parquet(
-        extract.consistent_hs_series(inp.tables.consumption),
-        f"{inp.out('consistent_hs_series')}/consumption",
-        partition_by=("hs_version", "year"),
-    )
+    series = extract.consistent_hs_series(inp.tables.consumption)
+    path = inp.save(series, "consistent_hs_series", "consumption", partition_by=("hs_version", "year"))
     return read_table(spark, path, CONSUMPTION, "consistent_hs_series").select(*inp.tables.consumption.columns)
 
 
@@ -258,7 +312,7 @@ def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the extract as headed CSV and read it back with its schema."""
     inp = Inputs(spark, tables_dir)
     flows = inp.extract()
-    path = write_csv(flows, f"{inp.out('csv_round_trip')}/consumption_sharks")
+    path = inp.save(flows, "csv_round_trip", "consumption_sharks", write_csv)
     return read_csv(spark, path, flows.schema)
 
 
@@ -293,7 +347,7 @@ def export_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     Written as headed CSV for modellers and returned as read back."""
     inp = Inputs(spark, tables_dir)
     summary = shares.export_summary(inp.extract())
-    path = write_csv(summary, f"{inp.out('export_summary')}/elasmo_export_shares")
+    path = inp.save(summary, "export_summary", "elasmo_export_shares", write_csv)
     return read_csv(spark, path, summary.schema)
 
 
@@ -551,7 +605,7 @@ def skate_flow_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Inputs(spark, tables_dir).allocation().disaggregated
+    return Inputs(spark, tables_dir).resolved()
 
 
 def resolved_species_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -585,7 +639,7 @@ def resolved_skate_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top skate species and their top consumers in the allocated flows."""
     inp = Inputs(spark, tables_dir)
     alloc = inp.allocation()
-    return resolved.resolved_skate_rankings(alloc.disaggregated, alloc.taxa, taxa_bound=inp.bound("taxonomy"))
+    return resolved.resolved_skate_rankings(inp.resolved(), alloc.taxa, taxa_bound=inp.bound("taxonomy"))
 
 
 def resolved_genus_group_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -593,7 +647,7 @@ def resolved_genus_group_rankings(spark: SparkSession, tables_dir: str) -> DataF
     inp = Inputs(spark, tables_dir)
     names = extract.genus_group_names(inp.tables.sciname_metadata)
     return resolved.resolved_genus_group_rankings(
-        inp.allocation().disaggregated, names, names_bound=inp.bound("sciname_metadata")
+        inp.resolved(), names, names_bound=inp.bound("sciname_metadata")
     )
 
 
@@ -603,7 +657,7 @@ def resolved_case_study_links(spark: SparkSession, tables_dir: str) -> DataFrame
     inp = Inputs(spark, tables_dir)
     alloc = inp.allocation()
     return resolved.resolved_case_study_links(
-        alloc.disaggregated,
+        inp.resolved(),
         alloc.taxa,
         extract.genus_group_names(inp.tables.sciname_metadata),
         taxa_bound=inp.bound("taxonomy"),
@@ -616,15 +670,21 @@ def resolved_silky_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolved.resolved_silky_rankings(_resolved(spark, tables_dir))
 
 
+def species_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each allocated species with its tonnes, countries and Red List score (no files involved)."""
+    inp = Inputs(spark, tables_dir)
+    scores = risk.score_status(inp.tables.red_list)
+    return resolved.species_report(inp.resolved(), scores, scores_bound=inp.bound("red_list"))
+
+
 def retained_vs_exported(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per species, retained against exported allocated tonnes.  Writes the table and the
     resolved flows beside it as headed CSV and returns the table as read back."""
     inp = Inputs(spark, tables_dir)
-    flows = inp.allocation().disaggregated
-    out = inp.out("retained_vs_exported")
+    flows = inp.resolved()
     table = resolved.retained_vs_exported(flows)
-    path = write_csv(table, f"{out}/shark_sp_retain_export")
-    write_csv(flows, f"{out}/consumption_resolved")
+    path = inp.save(table, "retained_vs_exported", "shark_sp_retain_export", write_csv)
+    inp.save(flows, "retained_vs_exported", "consumption_resolved", write_csv)
     return read_csv(spark, path, table.schema)
 
 
@@ -647,7 +707,7 @@ def _genus_group_status_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     names = extract.genus_group_names(inp.tables.sciname_metadata)
     flows = extract.rows_with_names(
-        inp.allocation().disaggregated, names, names_bound=inp.bound("sciname_metadata")
+        inp.resolved(), names, names_bound=inp.bound("sciname_metadata")
     )
     scores = risk.score_status(inp.tables.red_list)
     return risk.with_status(flows, scores, scores_bound=inp.bound("red_list"))

@@ -59,16 +59,16 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     from tradeflow.session import configure
-    from tradeflow.sources.files import CSV_OPTIONS
+    from tradeflow.sources.files import write_csv
 
     spark = configure(SparkSession.builder.appName(f"tradeflow-{args.job or 'all'}").getOrCreate())
 
     def save(name: str, out: str) -> None:
-        writer = available[name](spark, args.tables_dir).write.mode("errorifexists")
+        result = available[name](spark, args.tables_dir)
         if args.format == "csv":
-            writer.options(**CSV_OPTIONS).csv(out)
+            write_csv(result, out, mode="errorifexists")
         else:
-            writer.parquet(out)
+            result.write.mode("errorifexists").parquet(out)
         print(f"{name}: wrote {args.format} to {out}")
 
     if args.all:

@@ -45,6 +45,7 @@ LEDGER_EPS = 1e-9
 # Export summary period and the span over which average export shares are taken.
 EXPORT_SUMMARY_YEARS = (2013, 2023)
 SHARE_AVERAGE_YEARS = (1996, 2023)
+SERIES_YEARS = (1996, 2023)
 
 # Ten major shark-producing countries compared in the export-share charts.
 FOCUS_COUNTRIES: tuple[str, ...] = (

@@ -11,9 +11,12 @@ level hands out ``T x prop`` to each species, where ``T`` is the producer's flow
 under that name and ``prop = r / R`` the species' share of the remaining landings ``R``
 of that parent.  So the whole cascade runs on the ledger: it is hash-partitioned by
 producer once, the four per-level windows (producer, rank) reuse that partitioning, and
-the per-(producer, name) flow totals are a broadcast lookup bounded by the ledger.  The
+the per-(producer, name) flow totals are looked up once, before the first of them.  The
 flows are aggregated once and joined to the resulting weights once; they are never
 shuffled per level.
+
+With ``years``, every year has a ledger of its own that starts from the same landings.  All
+of them go through the same plan at once, as (producer, year) takes the place of the producer.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tradeflow.constants import (
     ALLOCATION_YEARS,
@@ -52,22 +56,18 @@ LEVELS: tuple[tuple[str, str], ...] = (
 )
 LEDGER_LEVELS = ("species",) + tuple(level for level, _ in LEVELS)
 RESOLVED_COLUMNS = [*FLOW_KEYS, T, "data_source"]
+RESOLVED_SCHEMA = StructType([StructField(c, DoubleType() if c == T else StringType()) for c in RESOLVED_COLUMNS])
 
 
-def normalize_taxonomy(
+def checklist(
     taxonomy: DataFrame,
     fold_orders: Iterable[str] = ORDERS_FOLDED_INTO_RAJIFORMES,
     into: str = RAJIFORMES,
 ) -> DataFrame:
-    """Lower-cased species checklist, one row per ``sciname``, with three ray orders folded
-    into ``rajiformes``.
-
-    Rows that are equal after cleaning count once.  A species listed with two different
-    rank sets stops the job with an error when the result is computed.
-    """
+    """The species checklist in lower case, with three ray orders folded into ``rajiformes``."""
     order = F.lower("order_name")
     order = F.when(order.isin(*list(fold_orders)), F.lit(into)).otherwise(order)
-    clean = taxonomy.select(
+    return taxonomy.select(
         F.lower("species_binomial").alias("sciname"),
         F.lower("genus_name").alias("Genus"),
         F.lower("family_name").alias("Family"),
@@ -75,7 +75,20 @@ def normalize_taxonomy(
         F.lower("superorder_name").alias("Superorder"),
         F.lower("class_name").alias("Class"),
     )
-    per_name = clean.groupBy("sciname").agg(
+
+
+def normalize_taxonomy(
+    taxonomy: DataFrame,
+    fold_orders: Iterable[str] = ORDERS_FOLDED_INTO_RAJIFORMES,
+    into: str = RAJIFORMES,
+) -> DataFrame:
+    """Lower-cased species checklist, one row per ``sciname``, with three ray orders folded
+    into ``rajiformes``.
+
+    Rows that are equal after cleaning count once.  A species listed with two different
+    rank sets stops the job with an error when the result is computed.
+    """
+    per_name = checklist(taxonomy, fold_orders, into).groupBy("sciname").agg(
         F.min(F.struct(*RANKS)).alias("_lo"), F.max(F.struct(*RANKS)).alias("_hi")
     )
     conflict = ~F.col("_lo").eqNullSafe(F.col("_hi"))
@@ -91,12 +104,9 @@ def normalize_taxonomy(
 def _landings_ledger_flagged(
     landings: DataFrame, taxa: DataFrame, min_t: float, taxa_bound: int | None
 ) -> DataFrame:
-    # Hash-partitioning the (fixed-size) landings by producer before the aggregate lets the
-    # same exchange serve the aggregate and every later window over (producer, rank).
     summed = (
         landings.where(F.col("landings") >= F.lit(float(min_t)))
         .select(F.col("country").alias(S), F.lower("species").alias("sciname"), "landings")
-        .repartition(S)
         .groupBy(S, "sciname")
         .agg(F.sum("landings").alias("landings"))
     )
@@ -156,6 +166,9 @@ class Allocation:
     and cannot outgrow a fixed multiple of it.  Without bounds, joins are left to adaptive
     execution.
 
+    With ``years`` (first and last), ``flows`` have a ``year`` and are allocated year by year,
+    each against the full landings; all results then have a ``year`` as well.
+
     Results are lazy DataFrames; building them runs nothing.
     """
 
@@ -169,15 +182,22 @@ class Allocation:
         min_landings_t: float = MIN_LANDINGS_T,
         landings_bound: int | None = None,
         taxonomy_bound: int | None = None,
+        years: tuple[int, int] | None = None,
         checkpoint: bool = False,
     ):
         self.checkpoint = checkpoint
+        self.keys = [S] if years is None else [S, "year"]
         self._flows = flows
         self.eps = float(eps)
         self.taxa = normalize_taxonomy(taxonomy)
         self.taxa_bound = taxonomy_bound
-        self.ledger_bound = landings_bound
-        self._ledger = _landings_ledger_flagged(landings, self.taxa, min_landings_t, taxonomy_bound)
+        ledger = _landings_ledger_flagged(landings, self.taxa, min_landings_t, taxonomy_bound)
+        if years is not None:
+            ledger = ledger.select("*", F.explode(F.sequence(*map(F.lit, years))).alias("year"))
+        number = 1 if years is None else years[1] - years[0] + 1
+        self.ledger_bound = None if landings_bound is None else number * landings_bound
+        # One exchange of the summed landings serves every later window over (producer, rank).
+        self._ledger = ledger.repartition(*self.keys)
 
     def _cut(self, df: DataFrame) -> DataFrame:
         """With ``checkpoint``, materialise ``df`` in the session's checkpoint folder.
@@ -213,14 +233,14 @@ class Allocation:
         at most five entries per ledger row of the producer, so the table is broadcast to
         the cascade."""
         keys = self._ledger.select(
-            S,
+            *self.keys,
             F.explode(
                 F.array(F.when(F.col("_in_taxonomy"), F.col("sciname")), *[F.col(rank) for _, rank in LEVELS])
             ).alias("sciname"),
         ).where(F.col("sciname").isNotNull())
-        totals = self.flows.groupBy(S, "sciname").agg(F.sum(T).alias("_t"))
-        totals = totals.join(self._bounded(keys, 5), [S, "sciname"], "left_semi")
-        per_source = totals.groupBy(S).agg(
+        totals = self.flows.groupBy(*self.keys, "sciname").agg(F.sum(T).alias("_t"))
+        totals = totals.join(self._bounded(keys, 5), [*self.keys, "sciname"], "left_semi")
+        per_source = totals.groupBy(*self.keys).agg(
             F.map_from_entries(F.collect_list(F.struct("sciname", "_t"))).alias("_ft")
         )
         return self._bounded(per_source, 1)
@@ -232,26 +252,22 @@ class Allocation:
         parent at each level below species (``_p1`` genus ... ``_p4`` class).
 
         The ledger arrives hash-partitioned by producer, so the four windows over
-        (producer, rank) and the broadcast lookup of flow totals add no shuffle.
+        (producer, rank) and the broadcast lookup of flow totals add no shuffle.  Each row
+        takes the five totals it needs from its producer's map and leaves the map behind.
         """
         eps = F.lit(self.eps)
-        zero = F.lit(0.0)
-        led = self._ledger.join(self._flow_totals, S, "left")
-        base = [S, "sciname", *RANKS]
-
-        def total(name: F.Column) -> F.Column:
-            return F.coalesce(F.element_at(F.col("_ft"), name), zero)
-
-        species_t = F.when(F.col("_in_taxonomy") & F.col("_ft").isNotNull(), total(F.col("sciname"))).otherwise(zero)
-        led = led.select(*base, "_ft", (F.col("landings") - species_t).alias("_r0")).where(F.col("_r0") > eps)
+        base = [*self.keys, "sciname", *RANKS]
+        names = [F.when(F.col("_in_taxonomy"), F.col("sciname")), *(F.col(rank) for _, rank in LEVELS)]
+        totals = [F.coalesce(F.element_at("_ft", name), F.lit(0.0)).alias(f"_t{i}") for i, name in enumerate(names)]
+        led = self._ledger.join(self._flow_totals, self.keys, "left").select(*base, "landings", *totals)
+        led = led.withColumn("_r0", F.col("landings") - F.col("_t0")).where(F.col("_r0") > eps).drop("landings", "_t0")
         done = ["_r0"]
         for i, (_, rank) in enumerate(LEVELS, start=1):
             prev = F.col(f"_r{i - 1}")
             rank_col = F.col(rank)
-            prop = F.when(rank_col.isNotNull() & prev.isNotNull(), prev / F.sum(prev).over(Window.partitionBy(S, rank)))
-            handed = F.when(F.col("_ft").isNotNull() & rank_col.isNotNull(), total(rank_col)).otherwise(zero)
+            prop = F.when(rank_col.isNotNull() & prev.isNotNull(), prev / F.sum(prev).over(Window.partitionBy(*self.keys, rank)))
             led = led.select("*", prop.alias(f"_p{i}"))
-            left = prev - handed * F.col(f"_p{i}")
+            left = prev - F.col(f"_t{i}") * F.col(f"_p{i}")
             led = led.select("*", F.when(rank_col.isNull(), prev).when(left > eps, left).alias(f"_r{i}"))
             done += [f"_p{i}", f"_r{i}"]
         return self._cut(led.select(*base, *done))
@@ -259,7 +275,7 @@ class Allocation:
     @cached_property
     def species_level_ledger(self) -> DataFrame:
         """The ledger after deducting flows already named at species level."""
-        return self.wide_ledger.select(S, "sciname", F.col("_r0").alias("landings"), *RANKS)
+        return self.wide_ledger.select(*self.keys, "sciname", F.col("_r0").alias("landings"), *RANKS)
 
     @cached_property
     def landings_ledger(self) -> DataFrame:
@@ -269,9 +285,9 @@ class Allocation:
             for i, level in enumerate(LEDGER_LEVELS)
         ]
         return (
-            self.wide_ledger.select(S, "sciname", F.inline(F.array(*entries)))
+            self.wide_ledger.select(*self.keys, "sciname", F.inline(F.array(*entries)))
             .where(F.col("landings").isNotNull())
-            .select("level", S, "sciname", "landings")
+            .select("level", *self.keys, "sciname", "landings")
         )
 
     @cached_property
@@ -285,16 +301,16 @@ class Allocation:
             for i, (level, rank) in enumerate(LEVELS, start=1)
         ]
         return (
-            self.wide_ledger.select(S, "sciname", F.inline(F.array(*entries)))
+            self.wide_ledger.select(*self.keys, "sciname", F.inline(F.array(*entries)))
             .where(F.col("prop").isNotNull())
-            .select("level", S, "parent", "sciname", "prop")
+            .select("level", *self.keys, "parent", "sciname", "prop")
         )
 
     @cached_property
     def latent_landings(self) -> DataFrame:
         """Landings left after the class level, as domestic consumption of the producer."""
         return self.wide_ledger.where(F.col("_r4").isNotNull()).select(
-            S,
+            *self.keys,
             F.lit(None).cast("string").alias("exporter_iso3c"),
             F.col(S).alias("consumer_iso3c"),
             F.lit(DOMESTIC).alias("consumption_source"),
@@ -313,16 +329,10 @@ class Allocation:
     def split_flows(self) -> DataFrame:
         """Coarse flows fanned out to species: one row per (flow, matching weight), with the
         flow's tonnes times the weight.  A name at two ranks is split at both."""
-        w = self._bounded(
-            self.weights.select(
-                F.col(S).alias("_w_s"), F.col("parent").alias("_w_p"), F.col("sciname").alias("_w_sp"), "prop"
-            ),
-            4,
-        )
-        f = self.flows
-        joined = f.join(w, (f[S] == w["_w_s"]) & (f["sciname"] == w["_w_p"]), "inner")
+        w = self._bounded(self.weights.select(*self.keys, F.col("parent").alias("_name"), F.col("sciname").alias("_w_sp"), "prop"), 4)
+        joined = self.flows.withColumn("_name", F.col("sciname")).join(w, [*self.keys, "_name"])
         return joined.select(
-            S,
+            *self.keys,
             "exporter_iso3c",
             "consumer_iso3c",
             "consumption_source",
@@ -335,11 +345,11 @@ class Allocation:
         """The resolved flows: species flows and split flows labelled as trade data, then
         the latent landings.  Keys may repeat; rows are not re-summed."""
         trade = (
-            self.species_flows.select(*FLOW_KEYS, T)
+            self.species_flows.select(*self.keys, *FLOW_KEYS[1:], T)
             .unionByName(self.split_flows)
             .withColumn("data_source", F.lit(DISAGGREGATED_LABEL))
         )
-        return trade.unionByName(self.latent_landings).select(*RESOLVED_COLUMNS)
+        return trade.unionByName(self.latent_landings).select(*RESOLVED_COLUMNS, *self.keys[1:])
 
     @cached_property
     def _level_names(self) -> DataFrame:
@@ -352,16 +362,10 @@ class Allocation:
         """Coarse flows whose producer has no remaining landed species under their name at
         that level, one row per (level, flow)."""
         names = self._level_names
-        candidates = self.flows.join(names, self.flows["sciname"] == names["_name"], "inner").drop("_name")
-        alive = self._bounded(
-            self.weights.select("level", F.col(S).alias("_a_s"), F.col("parent").alias("_a_p")), 4
-        )
-        cond = (
-            (candidates["level"] == alive["level"])
-            & (candidates[S] == alive["_a_s"])
-            & (candidates["sciname"] == alive["_a_p"])
-        )
-        return candidates.join(alive, cond, "left_anti").select("level", *FLOW_KEYS, T)
+        candidates = self.flows.join(names, self.flows["sciname"] == names["_name"], "inner")
+        alive = self._bounded(self.weights.select("level", *self.keys, F.col("parent").alias("_name")), 4)
+        unmatched = candidates.join(alive, ["level", *self.keys, "_name"], "left_anti")
+        return unmatched.select("level", *FLOW_KEYS, T, *self.keys[1:])
 
     @cached_property
     def _name_flags(self) -> DataFrame:

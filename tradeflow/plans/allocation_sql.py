@@ -7,7 +7,7 @@ from tradeflow.plans.extract_sql import EXTRACT_CTE
 # Ranks below species and the cleaned taxonomy column holding each.
 _LEVELS = (("genus", "genus"), ("family", "family"), ("order", "ord"), ("class", "cls"))
 
-_BASE = f"""{EXTRACT_CTE},
+ALLOCATION_BASE = f"""{EXTRACT_CTE},
 taxa AS (
   SELECT DISTINCT lower(species_binomial) AS sciname, lower(genus_name) AS genus,
     lower(family_name) AS family,
@@ -77,7 +77,7 @@ led{i} AS (
 # weights w1..w4, split flows a1..a4 and unmatched flows u1..u4.
 # Common table expressions of the whole allocation, ending with ``resolved`` (the resolved
 # flows), without the leading WITH so that other queries can extend them.
-RESOLVED_CTES = f"{_BASE},\n{_level_ctes()},\n" + """resolved AS (
+RESOLVED_CTES = f"{ALLOCATION_BASE},\n{_level_ctes()},\n" + """resolved AS (
   SELECT source_country_iso3c, exporter_iso3c, consumer_iso3c, consumption_source, sciname,
          consumption_live_t, 'disaggregated from trade data' AS data_source FROM sp_flows
   UNION ALL SELECT *, 'disaggregated from trade data' FROM a1
@@ -93,24 +93,24 @@ ALLOCATION_CTES = "WITH " + RESOLVED_CTES
 
 NORMALIZE_TAXONOMY = (
     "SELECT sciname, genus AS Genus, family AS Family, ord AS \"Order\", superorder AS Superorder, "
-    "cls AS Class FROM (" + f"WITH {_BASE} SELECT * FROM taxa" + ") t"
+    "cls AS Class FROM (" + f"WITH {ALLOCATION_BASE} SELECT * FROM taxa" + ") t"
 )
 
-PREPARE_LANDINGS = f"""WITH {_BASE}
+PREPARE_LANDINGS = f"""WITH {ALLOCATION_BASE}
 SELECT source_country_iso3c, sciname, landings, genus AS Genus, family AS Family, ord AS "Order",
        superorder AS Superorder, cls AS Class
 FROM ledger"""
 
-MEAN_ANNUAL_FLOWS = f"WITH {_BASE} SELECT * FROM flows"
+MEAN_ANNUAL_FLOWS = f"WITH {ALLOCATION_BASE} SELECT * FROM flows"
 
-RECONCILE_TOTALS = f"""WITH {_BASE},
+RECONCILE_TOTALS = f"""WITH {ALLOCATION_BASE},
 tt AS (SELECT source_country_iso3c, sum(consumption_live_t) AS trade_total FROM flows GROUP BY 1),
 lt AS (SELECT source_country_iso3c, sum(landings) AS landings_total FROM ledger GROUP BY 1)
 SELECT coalesce(tt.source_country_iso3c, lt.source_country_iso3c) AS source_country_iso3c,
        trade_total, landings_total, abs(trade_total - landings_total) AS diff
 FROM tt FULL OUTER JOIN lt ON tt.source_country_iso3c IS NOT DISTINCT FROM lt.source_country_iso3c"""
 
-SPECIES_LEVEL_LEDGER = f"""WITH {_BASE}
+SPECIES_LEVEL_LEDGER = f"""WITH {ALLOCATION_BASE}
 SELECT source_country_iso3c, sciname, landings, genus AS Genus, family AS Family, ord AS "Order",
        superorder AS Superorder, cls AS Class
 FROM led0"""

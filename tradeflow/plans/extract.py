@@ -66,16 +66,19 @@ def extract_flows(
     consumption: DataFrame,
     names: DataFrame,
     *,
-    windows: Iterable[tuple[str, int | None, int | None]] = HS_VERSION_WINDOWS,
+    windows: Iterable[tuple[str, int | None, int | None]] | None = HS_VERSION_WINDOWS,
     end_use: str = DIRECT_HUMAN_CONSUMPTION,
     names_bound: int | None = None,
 ) -> DataFrame:
     """Flows for ``end_use`` in the version windows whose ``sciname`` is in ``names``.
 
     All columns are kept and repeated rows stay repeated.  ``names_bound`` is an upper
-    bound of the name set's row count that allows it to be broadcast.
+    bound of the name set's row count that allows it to be broadcast.  Without ``windows``,
+    all versions of all years are kept.
     """
-    rows = consumption.where((F.col("end_use") == F.lit(end_use)) & version_window_predicate(windows))
+    rows = consumption.where(F.col("end_use") == F.lit(end_use))
+    if windows is not None:
+        rows = rows.where(version_window_predicate(windows))
     return rows.join(broadcast_if_bounded(names, names_bound), "sciname", "left_semi").select(*consumption.columns)
 
 

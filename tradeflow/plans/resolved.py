@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.constants import DOMESTIC, RAJIFORMES, SILKY_SHARK, SPECIES_LINK_STAGES
+from tradeflow.constants import DOMESTIC, LATENT_LABEL, RAJIFORMES, SILKY_SHARK, SPECIES_LINK_STAGES
 from tradeflow.functions.columns import is_foreign
 from tradeflow.functions.joins import broadcast_if_bounded
 from tradeflow.operators.links import flow_links
@@ -113,6 +113,27 @@ def resolved_silky_rankings(resolved: DataFrame, n: int = 20, name: str = SILKY_
     )
 
 
+def species_report(resolved: DataFrame, scores: DataFrame, *, scores_bound: int | None = None) -> DataFrame:
+    """Per species of the allocated flows: total, retained, exported and latent tonnes, how
+    many countries produce and consume it, and its highest Red List score (NULL without one)."""
+    channel = F.col("consumption_source")
+
+    def tonnes(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col(T)).otherwise(F.lit(0.0)))
+
+    highest = scores.groupBy(F.col("species").alias("sciname")).agg(F.max("rl_score").alias("rl_score"))
+    # The sets hold country codes, a few hundred at most.
+    species = resolved.groupBy("sciname").agg(
+        F.sum(T).alias("total_t"),
+        tonnes(channel == F.lit(DOMESTIC)).alias("retained"),
+        tonnes((channel != F.lit(DOMESTIC)) & is_foreign(channel)).alias("exported"),
+        tonnes(F.col("data_source") == F.lit(LATENT_LABEL)).alias("latent_t"),
+        F.size(F.collect_set(S)).cast("long").alias("producers"),
+        F.size(F.collect_set("consumer_iso3c")).cast("long").alias("consumers"),
+    )
+    return species.join(broadcast_if_bounded(highest, scores_bound), "sciname", "left").select(*species.columns, "rl_score")
+
+
 def retained_vs_exported(resolved: DataFrame) -> DataFrame:
     """Per species: tonnes retained (domestic), exported (channel contains ``foreign``) and
     the rest (unclassified); each 0 when nothing qualifies."""

@@ -60,3 +60,13 @@ RESOLVED_CASE_STUDY_LINKS = links_sql(
     (("sciname", "Species"), ("source_country_iso3c", "Producer"), ("consumer_iso3c", "Consumer")),
     cutoff=0.03, by=("variant",), ctes=RESOLVED_CTES + _GENUS_GROUP_ROWS,
 )
+
+SPECIES_REPORT = f"WITH {RESOLVED_CTES}" + """
+SELECT sciname, sum(consumption_live_t) AS total_t,
+  coalesce(sum(consumption_live_t) FILTER (WHERE consumption_source = 'domestic'), 0) AS retained,
+  coalesce(sum(consumption_live_t) FILTER (WHERE consumption_source <> 'domestic' AND contains(consumption_source, 'foreign')), 0) AS exported,
+  coalesce(sum(consumption_live_t) FILTER (WHERE data_source = 'added from latent landings'), 0) AS latent_t,
+  count(DISTINCT source_country_iso3c) AS producers, count(DISTINCT consumer_iso3c) AS consumers,
+  (SELECT max(CASE status WHEN 'LC' THEN 0.0 WHEN 'NT' THEN 1.0 WHEN 'VU' THEN 2.0 WHEN 'EN' THEN 3.0 WHEN 'CR' THEN 4.0 END)
+   FROM red_list WHERE lower(species) = sciname) AS rl_score
+FROM resolved GROUP BY sciname"""

@@ -12,6 +12,7 @@ from tradeflow.functions.joins import broadcast_if_bounded
 from tradeflow.operators.links import flow_links
 from tradeflow.operators.ranking import top_n_breakdown
 from tradeflow.operators.stack import stack_variants
+from tradeflow.plans.allocation import Allocation
 
 S = "source_country_iso3c"
 T = "consumption_live_t"
@@ -69,6 +70,47 @@ def status_flow_links(status_rows: DataFrame, cutoff: float = 0.03) -> DataFrame
     return flow_links(stacked, STATUS_LINK_STAGES, cutoff=cutoff, by=["variant"])
 
 
+def threatened_consumption(allocation: Allocation, scores: DataFrame, *, scores_bound: int | None = None) -> DataFrame:
+    """Per year and consumer, tonnes of threatened, other and unassessed species, and what reached no species.
+
+    ``allocation`` has years.  Threatened species score 2 to 4 (VU, EN, CR) in ``scores``, by
+    their highest assessment; ``threatened_imported_t`` are those of another country's catch.
+
+    A label's tonnes are split by how much of it falls to each kind of species, and not to
+    every species: the weights are summed by kind first, so no flow is fanned out.
+    """
+    score = scores.groupBy(F.col("species").alias("sciname")).agg(F.max("rl_score").alias("rl_score"))
+    score = broadcast_if_bounded(score, scores_bound)
+    threatened, other = F.col("rl_score") >= 2, F.col("rl_score") < 2
+    kinds = {"threatened": threatened, "not_threatened": other, "unassessed": F.col("rl_score").isNull()}
+
+    def by_kind(species: DataFrame, keys: list[str], share: F.Column) -> DataFrame:
+        parts = [F.sum(F.when(kind, share).otherwise(0.0)).alias(f"{name}_share") for name, kind in kinds.items()]
+        return species.join(score, "sciname", "left").groupBy(*keys).agg(*parts)
+
+    species = by_kind(allocation.taxa.select("sciname"), ["sciname"], F.lit(1.0))
+    labels = by_kind(allocation.weights, [*allocation.keys, "parent"], F.col("prop")).withColumnRenamed("parent", "sciname")
+    flows = allocation.flows.groupBy(*allocation.keys, "consumer_iso3c", "sciname").agg(F.sum(T).alias(T))
+    named = flows.join(broadcast_if_bounded(species, allocation.taxa_bound), "sciname", "left")
+    bound = None if allocation.ledger_bound is None else 4 * allocation.ledger_bound
+    renamed = labels.withColumnsRenamed({f"{name}_share": f"{name}_part" for name in kinds})
+    split = named.join(broadcast_if_bounded(renamed, bound), [*allocation.keys, "sciname"], "left")
+
+    def tonnes(name: str) -> F.Column:
+        share = F.coalesce(f"{name}_share", F.lit(0.0)) + F.coalesce(f"{name}_part", F.lit(0.0))
+        return F.col(T) * share
+
+    imported = F.when(F.col(S) != F.col("consumer_iso3c"), tonnes("threatened")).otherwise(0.0)
+    nowhere = F.when(F.col("threatened_share").isNull() & F.col("threatened_part").isNull(), F.col(T)).otherwise(0.0)
+    return split.groupBy("year", "consumer_iso3c").agg(
+        F.sum(tonnes("threatened")).alias("threatened_t"),
+        F.sum(imported).alias("threatened_imported_t"),
+        F.sum(tonnes("not_threatened")).alias("not_threatened_t"),
+        F.sum(tonnes("unassessed")).alias("unassessed_t"),
+        F.sum(nowhere).alias("unallocated_t"),
+    )
+
+
 def weighted_risk(
     status_rows: DataFrame, key: str, score_name: str, volume_name: str, *, unscored: str = "propagate"
 ) -> DataFrame:

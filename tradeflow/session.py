@@ -56,13 +56,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Output folder of ``job`` run over ``tables_dir`` in this application.
+    """Output folder of ``job`` run over ``tables_dir``, the same in every application.
 
     The root is ``spark.tradeflow.output.dir`` when set, else a ``tradeflow-output``
-    folder in the checkpoint folder.  Each application writes to its own folder, named by
-    its application id: a job run twice in one application replaces its own earlier
-    output, and a rerun after a stop starts a fresh folder instead of appending to the
-    partial files of the stopped run.  Nothing written by another run is removed.
+    folder in the checkpoint folder.  Results in it are written through
+    :mod:`tradeflow.sources.saved`, so a rerun replaces them as a whole.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
@@ -74,5 +72,4 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
         root = os.path.join(checkpoint_dir(spark), "tradeflow-output")
     token = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
     name = tables_dir.rstrip("/").rsplit("/", 1)[-1] or "tables"
-    app = spark.sparkContext.applicationId
-    return os.path.join(root, f"{name}-{token}", job, app)
+    return os.path.join(root, f"{name}-{token}", job)

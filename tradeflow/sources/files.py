@@ -12,45 +12,25 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-CSV_OPTIONS = {
-    "header": "true",
-    "nullValue": "NA",
-    "quote": '"',
-    "escape": '"',
-    "encoding": "UTF-8",
-    # Keep leading and trailing blanks: names may carry them and must round-trip.
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from pyspark.sql.types import StructType
+
+from tradeflow.sources import delimited
 
 # Rows per output file; bounds file size whatever a task holds.
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as headed CSV files under ``path``, replacing earlier output.
-
-    Text that equals the NULL marker ``NA`` cannot be told apart from NULL by the CSV
-    reader, so such values read back as NULL.
-    """
-    (
-        df.write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .csv(path)
-    )
-    return path
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+    """Write ``df`` as headed CSV files under ``path``, replacing earlier output."""
+    return delimited.write(df, path, mode=mode)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read headed CSV written by :func:`write_csv` with a declared schema.
-
-    Quoted text may hold line breaks, so a file is read by one task.
-    """
-    reader = spark.read.options(**CSV_OPTIONS).options(mode="FAILFAST", multiLine=True)
-    return reader.schema(schema).csv(path)
+    """Read headed CSV written by :func:`write_csv` from a table of ``schema``."""
+    names, records = delimited.read(spark, path)
+    if len(names) != len(schema.fields):
+        raise ValueError(f"{path} has {len(names)} columns and not {len(schema.fields)}")
+    return records.select(*(F.col(f"c{i}").cast(field.dataType).alias(field.name) for i, field in enumerate(schema.fields)))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
@@ -82,35 +62,31 @@ def _header_key(name: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, headers: dict[str, str] | None = None) -> DataFrame:
     """Read a headed CSV file exported by another tool into the declared ``schema``.
 
-    A leading row-name column (blank header, ``X`` or ``_c0`` that the schema does not
-    declare) is dropped; headers are matched to the declared columns by
-    :func:`_header_key`, so dots, blanks and underscores are interchangeable; bare ``NA``
-    is NULL; doubled quotes are one quote; values such as ``1e+05`` are cast to the
-    declared types.  Columns the schema does not declare pass through as text.
+    Headers are matched to the declared columns by :func:`_header_key`, so dots, blanks and
+    underscores are interchangeable; ``headers`` maps those that have another name in the
+    file to the declared ones. A leading row-name column (blank header, ``X`` or ``_c0``)
+    is the declared column ``X`` if there is one, and else dropped. Bare ``NA`` is NULL;
+    values such as ``1e+05`` are cast to the declared types. Columns the schema does not
+    declare pass through as text.
     """
-    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    raw = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("mode", "FAILFAST")
-        .schema(StructType([StructField(f"_h{i}", StringType()) for i in range(len(header))]))
-        .csv(path)
-    )
+    names, records = delimited.read(spark, path)
+    renamed = {_header_key(theirs): ours for theirs, ours in (headers or {}).items()}
     declared = {_header_key(f.name): f for f in schema.fields}
     found: dict[str, str] = {}
     extras = []
-    for i, name in enumerate(header):
-        key = _header_key(name)
+    keys = [_header_key(renamed.get(_header_key(name), name)) for name in names]
+    if keys[0] in ("", "c0") and "x" not in keys:
+        keys[0] = "x"
+    for i, (name, key) in enumerate(zip(names, keys)):
         if key in declared and key not in found:
-            found[key] = f"_h{i}"
-        elif i == 0 and key in ("", "x", "c0"):
-            continue  # row names written by the exporting tool
-        else:
-            extras.append(F.col(f"_h{i}").alias(name))
+            found[key] = f"c{i}"
+        elif i or key not in ("", "c0", "x"):  # else row names written by the exporting tool
+            extras.append(F.col(f"c{i}").alias(name))
     missing = [f.name for k, f in declared.items() if k not in found]
     if missing:
         raise ValueError(f"{path} lacks columns: {', '.join(missing)}")
     cols = [F.col(found[k]).cast(f.dataType).alias(f.name) for k, f in declared.items()]
-    return raw.select(*cols, *extras)
+    return records.select(*cols, *extras)

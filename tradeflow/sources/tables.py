@@ -52,14 +52,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType, name: str = "
 
 
 class Tables:
-    """The input tables of one folder, ``<root>/<name>.parquet``, read on first use."""
+    """The input tables of one folder, ``<root>/<name>.parquet``, read on first use.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``elsewhere`` gives the paths of tables that lie outside the folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, elsewhere: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.elsewhere = elsewhere or {}
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        return self.elsewhere.get(name, f"{self.root}/{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), SCHEMAS[name], name)
