@@ -197,28 +197,46 @@ def test_main_text_keeps_titles_leads_and_all_sections():
     assert pages.main_text(teaser, ("body", "article")).split("\n")[:6] == expected
 
 
-def test_classes_meet_in_all_their_texts(spark, words, monkeypatch):
+@pytest.mark.parametrize("hubs", [1, 50])
+def test_classes_meet_in_all_their_texts(spark, words, monkeypatch, hubs):
     def signed_alike(texts):
-        return F.struct(
-            F.substring(texts, 1, 1).cast("binary").alias("words"),
-            F.array(F.lit(1).cast("long")).alias("bands"),
-        )
-
-    # Chains a-c-d and b-e-f, whose only link is that of d and f; g is apart.
-    similar = {"ac", "cd", "be", "ef", "df"}
-
-    @F.arrow_udf("boolean")
-    def linked(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = zip(ones.to_pylist(), others.to_pylist(), strict=True)
-        return pa.array(["".join(sorted(pair)) in similar for pair in pairs])
-
+        return F.struct(F.unhex(F.md5(texts)).alias("words"), F.array(F.lit(1).cast("long")).alias("bands"))
+
+    # Each text of the chain a-c-d-f-e-b is similar to the next one only; g shares a passage with them.
+    text, chain = words[:200], {}
+    for at, name in enumerate("acdfeb"):
+        chain[name] = " ".join(text)
+        text = [*text[: 30 * at + 10], *words[1000 + 3 * at : 1003 + 3 * at], *text[30 * at + 13 :]]
+    texts = [chain[name] for name in "abcdef"] + [" ".join(words[100:200] + words[2000:2100])]
     monkeypatch.setattr(near_duplicates, "signed", signed_alike)
-    monkeypatch.setattr(near_duplicates, "similar", linked)
-    monkeypatch.setattr(near_duplicates, "HUBS", 1)
-    found = {row.doc_id: row.class_id for row in near_duplicates.duplicate_classes(rows(spark, list("abcdefg"))).collect()}
+    monkeypatch.setattr(near_duplicates, "HUBS", hubs)
+    found = {row.doc_id: row.class_id for row in near_duplicates.duplicate_classes(rows(spark, texts)).collect()}
     assert found == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 0, 6: 6}
 
 
+def test_classes_equal_those_of_all_pairs(spark, words, monkeypatch):
+    random = np.random.default_rng(12)
+    passage, texts = words[:60], []
+    for original in range(8):
+        start = words[200 * original + 100 : 200 * original + 220]
+        for edits in range(12):
+            copy = passage + start
+            for at in random.integers(0, len(copy), edits):
+                copy[at] = words[random.integers(0, 3000)]
+            texts.append(" ".join(copy))
+    monkeypatch.setattr(near_duplicates, "HUBS", 2)
+    grams = [{tuple(text.split()[i : i + 5]) for i in range(176)} for text in texts]
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(grams[i] & grams[j]) >= 0.8 * len(grams[i] | grams[j]):
+                label = [label[j] if one == label[i] else one for one in label]
+    found = {row.doc_id: row.class_id for row in near_duplicates.duplicate_classes(rows(spark, texts)).collect()}
+    first = {one: label.index(one) for one in set(label)}
+    assert [found[i] for i in range(len(texts))] == [first[one] for one in label]
+    assert 8 < len(first) < len(texts)
+
+
 def test_clean_short_texts_keep_their_language(spark):
     usual = ["the cat sat with the other that thing was there", "this is what they thought with those others"]
     texts = [f"{usual[i % 2]} {usual[i // 2 % 2]}" for i in range(20)] + ["zygotic quixotry", "what was there", "the cat"]
@@ -250,4 +268,6 @@ def test_words_beyond_ascii_are_told_apart():
     assert len(word_hashes("ไปไหน")[0]) == 5
     assert (word_hashes("«Été» – déjà…")[0] == word_hashes("été déjà")[0]).all()
     one = "".join(chr(0x4E00 + i * 7) for i in range(300))
-    assert near_duplicates.similarity(near_duplicates.elements(one), near_duplicates.elements(one[:150] + "新" + one[151:])) > 0.9
+    made = [near_duplicates.word_runs.func(pa.array([text]))[0].as_py() for text in (one, one[:150] + "新" + one[151:], one[150:])]
+    runs = [np.frombuffer(found, np.uint64) for found in made]
+    assert near_duplicates.alike(runs[0], runs[1]) and not near_duplicates.alike(runs[0], runs[2])

@@ -8,7 +8,12 @@ coordinate with the probability of the documents' weighted Jaccard similarity.
 
 Texts with the same words are one class from the start. Of the other texts, those that agree
 in a whole band meet the smallest one of the band's group, and the runs of words of both
-decide. While a group has more than one class, a few texts outside its largest class then
+decide. That settles all groups but those whose texts share a passage and little else, and
+those of long chains of edited copies.
+
+The texts of such groups are grouped anew, by their rarest runs of words: two texts can only
+be similar if they share one of the rarest fifth of either, and what very many texts share is
+not among these. While a group has more than one class, a few texts outside its largest class
 meet all texts of the other classes. In the end any two texts of a group have met or are in
 one class.
 """
@@ -30,16 +35,12 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 5
-HUBS = 8
+HUBS = 160
 COORDINATES = BANDS * ROWS
+PLACES = 1 << 18
 POISSON = np.cumsum([np.exp(-1) / np.prod(np.arange(1, n + 1)) for n in range(12)])
 
 
-def elements(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct runs of five words of a text, hashed, and how often each occurs."""
-    return np.unique(sequences(word_hashes(text)[0], WORDS), return_counts=True)
-
-
 def darts(keys: np.ndarray, weights: np.ndarray, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
     """Rank and hash of the darts that hit elements at ranks from ``first`` to ``end``.
 
@@ -75,13 +76,6 @@ def signature(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
         first, end = end, 2 * end
 
 
-def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two sets of :func:`elements`."""
-    _, mine, theirs = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)
-    common = np.minimum(one[1][mine], other[1][theirs]).sum()
-    return float(common / max(one[1].sum() + other[1].sum() - common, 1))
-
-
 @F.arrow_udf(T.StructType([T.StructField("words", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))]))
 def signed(texts: pa.Array) -> pa.Array:
     """A digest of a text's words in order, and the hash of each band of its signature; null without words."""
@@ -103,22 +97,72 @@ def signed(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(x, k) for x, k in zip((digests, bands), kinds, strict=True)], ["words", "bands"])
 
 
+@F.arrow_udf(T.BinaryType())
+def word_runs(texts: pa.Array) -> pa.Array:
+    """The runs of five words of each text, hashed and sorted; each further occurrence of a run counts as another one."""
+    found = []
+    for text in texts:
+        keys, times = np.unique(sequences(word_hashes(text.as_py())[0], WORDS), return_counts=True)
+        number = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        found.append(np.sort(mixed(np.repeat(keys, times) + number.astype(np.uint64))).tobytes())
+    return pa.array(found, pa.binary())
+
+
+def alike(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two texts' :func:`word_runs` reach :data:`SIMILARITY` (weighted Jaccard)."""
+    small, large = sorted((one, other), key=len)
+    if len(small) < SIMILARITY * len(large):
+        return False
+    common = np.count_nonzero(large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small)
+    return common >= SIMILARITY * (len(one) + len(other) - common)
+
+
 @F.arrow_udf(T.BooleanType())
 def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
-    """Whether two texts reach :data:`SIMILARITY`; the rows of one hub follow one another."""
-    last, known, out = None, None, []
-    for one, other in zip(ones, others, strict=True):
-        text = other.as_py()
-        if text != last:
-            last, known = text, elements(text)
-        out.append(similarity(elements(one.as_py()), known) >= SIMILARITY)
-    return pa.array(out, pa.bool_())
+    """Whether the texts with these :func:`word_runs` are similar."""
+    pairs = zip(ones, others, strict=True)
+    return pa.array([alike(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)) for a, b in pairs], pa.bool_())
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def rarest_groups(runs: DataFrame) -> DataFrame:
+    """A group (``band``) for each run of words that is among the rarest of several texts (``node``).
+
+    ``at`` is the run's place in the text's order of rarity, and ``size`` the text's number of runs.
+    A similar text shares at least :data:`SIMILARITY` of a text's runs, so it has one of any
+    selection of more than the rest. The order by rarity is the same for all texts; it comes
+    from counts of hashed runs, a table of fixed size.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(PLACES, np.int64)
+        for batch in batches:
+            for found in batch.column(0):
+                total += np.bincount((np.frombuffer(found.as_buffer(), np.uint64) % np.uint64(PLACES)).astype(np.int64), minlength=PLACES)
+        place = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"place": place, "times": total[place]})
+
+    sums = runs.select("runs").mapInArrow(counted, "place long, times long").groupBy("place").agg(F.sum("times").alias("times")).toPandas()
+    times = np.zeros(PLACES, np.int64)
+    times[sums["place"]] = sums["times"]
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def rarest(column: pa.Array) -> pa.Array:
+        found = []
+        for one in column:
+            keys = np.frombuffer(one.as_buffer(), np.uint64)
+            order = np.lexsort((keys, times[(keys % np.uint64(PLACES)).astype(np.int64)]))
+            found.append(keys[order[: len(keys) - int(np.ceil(SIMILARITY * len(keys) - 1e-9)) + 1]].view(np.int64))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    size = (F.length("runs") / 8).cast("int")
+    listed = stored(runs.select("node", size.alias("size"), F.posexplode(rarest("runs")).alias("at", "band")), "rarest")
+    several = listed.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1").select("band")
+    return listed.join(several, "band")
+
+
+def verified(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     """The pairs (node, hub) whose texts are similar."""
-    hubs = pairs.select(F.col("hub").alias("node")).distinct().join(texts, "node").toDF("hub", "hub_text")
-    joined = pairs.join(texts, "node").join(hubs, "hub").where(similar("text", "hub_text"))
+    joined = pairs.join(runs, "node").join(runs.toDF("hub", "hub_runs"), "hub").where(similar("runs", "hub_runs"))
     return stored(joined.select("node", "hub"), "similar")
 
 
@@ -141,6 +185,44 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def undecided(sides: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of groups with more than one class, with their ``label`` and the group's ``largest`` class and ``total``."""
+    named = sides.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    sizes = named.groupBy("band", "label").agg(F.count("*").alias("texts"))
+    most = F.max(F.struct("texts", "label")).alias("most")
+    groups = sizes.groupBy("band").agg(most, F.count("*").alias("classes"), F.sum("texts").alias("total"))
+    return stored(named.join(groups.where("classes > 1").select("band", F.col("most.label").alias("largest"), "total"), "band"), "sides")
+
+
+def next_hubs(left: DataFrame) -> DataFrame:
+    """``node`` of a few texts outside the largest class of each group.
+
+    A text only counts in its largest group, so that a text of a large group isn't chosen for
+    each small one that it is in as well. The largest group of all always gives some.
+    """
+    home = F.max(F.struct("total", "band")).over(Window.partitionBy("node"))
+    place = F.row_number().over(Window.partitionBy("band").orderBy("node"))
+    outside = left.withColumn("home", home).where("home.band = band and label != largest")
+    return stored(outside.withColumn("place", place).where(F.col("place") <= HUBS).select("node"), "hubs")
+
+
+def promising(left: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Pairs (node, hub) of each chosen text and those of other classes in its groups, if they can be similar.
+
+    Both texts list their runs in the same order, so what they share begins with the first
+    group they have in common; at most the shorter rest after it can be shared as well.
+    """
+    side = F.struct("node", "at", "size").alias("side")
+    hubs = left.join(chosen, "node").select("band", F.col("label").alias("hub_label"), side.alias("hub"))
+    met = left.select("band", "label", side).join(hubs, "band").where("label != hub_label")
+    ordered = met.select(F.greatest("side", "hub").alias("a"), F.least("side", "hub").alias("b"))
+    first = [F.min(f"{x}.at").alias(f"{x}_at") for x in "ab"] + [F.first(f"{x}.size").alias(f"{x}_size") for x in "ab"]
+    pairs = ordered.groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("hub")).agg(*first)
+    common = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
+    enough = common + 1e-6 >= (F.col("a_size") + F.col("b_size")) * (SIMILARITY / (1 + SIMILARITY))
+    return pairs.where(enough).select("node", "hub")
+
+
 def classes(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """``node`` and ``label`` of the nodes (distinct word sequences) that are similar to another one."""
     nodes = rows.where("node is not null").groupBy("node").agg(F.min_by("bands", "key").alias("bands"), F.min("key").alias("key"))
@@ -151,31 +233,23 @@ def classes(rows: DataFrame, documents: DataFrame) -> DataFrame:
 
     candidates = nodes.join(open_groups.select("node").distinct(), "node", "left_semi").select("key", "node")
     keyed = documents.select(row_key().alias("key"), "text")
-    texts = stored(keyed.join(candidates, "key").dropDuplicates(["key"]).select("node", "text"), "texts")
+    runs = stored(keyed.join(candidates, "key").dropDuplicates(["key"]).select("node", word_runs("text").alias("runs")), "runs")
 
     # First each text meets the smallest hub of its groups, which settles nearly all of them.
-    tried = stored(open_groups.groupBy("node").agg(F.min("hub").alias("hub")).where("node != hub"), "pairs")
-    links = verified(tried, texts)
+    links = verified(open_groups.groupBy("node").agg(F.min("hub").alias("hub")).where("node != hub"), runs)
     labels = components(links)
-    sides = open_groups.select("band", "node")
-    place = F.row_number().over(Window.partitionBy("band").orderBy("node"))
+    left = undecided(open_groups.select("band", "node"), labels)
+    if left.isEmpty():
+        return labels
+    sides = rarest_groups(runs.join(left.select("node").distinct(), "node"))
     while True:
-        named = sides.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        sizes = named.groupBy("band", "label").agg(F.count("*").alias("size"))
-        largest = sizes.groupBy("band").agg(F.max(F.struct("size", "label")).alias("most"), F.count("*").alias("classes"))
-        mixed_groups = largest.where("classes > 1").select("band", F.col("most.label").alias("largest"))
-        left = stored(named.join(mixed_groups, "band"), "sides")
+        left = undecided(sides, labels)
         if left.isEmpty():
             return labels
-        # These texts meet all others of their group now, so the next round goes on without them.
-        chosen = left.where("label != largest").withColumn("place", place).where(F.col("place") <= HUBS)
-        hubs = stored(chosen.select("band", F.col("node").alias("hub"), F.col("label").alias("hub_label")), "hubs")
-        met = left.join(hubs, "band").where("label != hub_label")
-        pairs = met.select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct()
-        fresh = stored(pairs.join(tried, ["node", "hub"], "left_anti"), "pairs")
-        sides = left.select("band", "node").join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti")
-        tried = tried.union(fresh)
-        found = verified(fresh, texts)
+        chosen = next_hubs(left)
+        found = verified(promising(left, chosen), runs)
+        # These texts have met all others that they could be similar to, so the next round goes on without them.
+        sides = left.select(*sides.columns).join(chosen, "node", "left_anti")
         if not found.isEmpty():
             links = links.union(found)
             labels = components(links)
