@@ -77,10 +77,10 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]]) -> dict[str, di
     return factors
 
 
-def mix(documents: DataFrame, keep: float = KEEP, seed: int = 7) -> DataFrame:
+def mix(documents: DataFrame, keep: float = KEEP, seed: int = 7, name: str = "mixing") -> DataFrame:
     """A sample of ``documents`` with about ``keep`` of all words, mixed to tempered shares.
 
-    Adds one column, ``mixing``: source, lang, topic (null: ``(none)``), tokens and the
+    Adds one column, ``name``: source, lang, topic (null: ``(none)``), tokens and the
     probability of the row, whose inverse weights it back to the corpus. Rows that are equal
     in doc_id and text are kept or left together.
     """
@@ -91,9 +91,9 @@ def mix(documents: DataFrame, keep: float = KEEP, seed: int = 7) -> DataFrame:
     forget(cells)
     mixing = F.struct(*keys, tokens().alias("tokens"))
     drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    chance = probability({f"mixing.{margin}": values for margin, values in factors.items()})
-    rows = documents.withColumn("mixing", mixing).withColumn("mixing", F.col("mixing").withField("probability", chance))
-    return rows.where(drawn < F.col("mixing.probability"))
+    chance = probability({f"{name}.{margin}": values for margin, values in factors.items()})
+    rows = documents.withColumn(name, mixing).withColumn(name, F.col(name).withField("probability", chance))
+    return rows.where(drawn < F.col(f"{name}.probability"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

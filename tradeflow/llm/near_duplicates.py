@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.llm.shared import stored, table
+from tradeflow.llm.shared import free_name, stored, table
 from tradeflow.llm.word_hashes import mixed, sequences, word_hashes
 
 WORDS = 5
@@ -285,8 +285,9 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
 
 def one_of_each(documents: DataFrame) -> DataFrame:
     """``documents`` with one row for each class of near copies."""
-    chosen = duplicate_classes(documents).where("key = class_key").select(F.col("key").alias("_key")).distinct()
-    return documents.withColumn("_key", row_key()).join(chosen, "_key").dropDuplicates(["_key"]).drop("_key")
+    key = free_name(documents, "key")
+    chosen = duplicate_classes(documents).where("key = class_key").select(F.col("key").alias(key)).distinct()
+    return documents.withColumn(key, row_key()).join(chosen, key).dropDuplicates([key]).select(documents.columns)
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

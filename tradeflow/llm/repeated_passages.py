@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.llm.shared import forget, stored, table
+from tradeflow.llm.shared import forget, free_name, stored, table
 from tradeflow.llm.word_hashes import BYTES, mixed
 
 LENGTH = 200
@@ -208,15 +208,16 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     return parts[0].union(parts[1]).union(parts[2])
 
 
-def with_removed(documents: DataFrame) -> DataFrame:
-    """``documents`` with a column ``removed``: the byte spans (first, end) of the text that repeated windows cover.
+def with_removed(documents: DataFrame, name: str = "removed") -> DataFrame:
+    """``documents`` with a new column ``name``: the byte spans (first, end) of the text that repeated windows cover.
 
     Spans are sorted and don't touch; a document without any has null. A null text has no bytes.
     """
     key = F.xxhash64("doc_id", "text")
     starts = stored(repeated_windows(documents.select(key.alias("key"), "text")), "repeated")
-    listed = starts.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("removed"))
-    return documents.withColumn("_key", key).join(listed.withColumnRenamed("key", "_key"), "_key", "left").drop("_key")
+    own = free_name(documents, "key")
+    listed = starts.groupBy(F.col("key").alias(own)).agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias(name))
+    return documents.withColumn(own, key).join(listed, own, "left").drop(own)
 
 
 def covered(starts: list[dict] | None) -> list[tuple[int, int]]:

@@ -21,6 +21,8 @@ WORDS_KEPT = 300_000
 FRACTIONS = "".join(c for c in map(chr, range(0x80, 0x20000)) if unicodedata.category(c) in ("No", "Nl"))
 UNUSUAL = frozenset(FRACTIONS + "\x1c\x1d\x1e\x1f")
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Batches of texts that go to Python, small enough for executors with little memory.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000", "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20)}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,6 +49,20 @@ def freed_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(CLEANUP, before)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Use :data:`SMALL_BATCHES` for the rest of the session: results are computed after the call that describes them."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read again.
 
