@@ -11,13 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm import bpe, language_id, mixing, near_duplicates, repeated_passages
-from tradeflow.llm.shared import stored, table, tokenizer_spec
+from tradeflow.llm.shared import free_name, small_batches, stored, table, tokenizer_spec
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language of the corpus; those without letters or far from all languages go."""
+    """Documents in a language of the corpus; those without letters or far from all languages go.
+
+    If no document names its language, there is nothing to compare with, and all stay. The
+    session goes on with small batches of texts.
+    """
+    small_batches(spark)
     model = language_id.fit(docs)
-    return docs.where(~language_id.identified(F.col("text"), model)["rejected"])
+    return docs.where(~language_id.identified(F.col("text"), model)["rejected"]) if model.languages else docs
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,15 +32,16 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur more than once; a document of which nothing is left goes."""
-    marked = repeated_passages.with_removed(docs)
-    left = F.when(F.col("removed").isNull(), F.col("text")).otherwise(repeated_passages.without_removed("text", "removed"))
+    removed = free_name(docs, "removed")
+    marked, whole = repeated_passages.with_removed(docs, removed), F.col(removed).isNull()
+    left = F.when(whole, F.col("text")).otherwise(repeated_passages.without_removed("text", removed))
     cleaned = marked.withColumn("text", left).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.where(F.col("removed").isNull() | (F.trim("text") != "")).select(docs.columns)
+    return cleaned.where(whole | (F.trim("text") != "")).select(docs.columns)
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample mixed to the target shares of sources, languages and topics."""
-    return mixing.mix(docs).select(docs.columns)
+    return mixing.mix(docs, name=free_name(docs, "mixing")).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
