@@ -35,7 +35,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 5
-HUBS = 160
+HUBS = 128
 COORDINATES = BANDS * ROWS
 PLACES = 1 << 18
 POISSON = np.cumsum([np.exp(-1) / np.prod(np.arange(1, n + 1)) for n in range(12)])
@@ -210,17 +210,14 @@ def promising(left: DataFrame, chosen: DataFrame) -> DataFrame:
     """Pairs (node, hub) of each chosen text and those of other classes in its groups, if they can be similar.
 
     Both texts list their runs in the same order, so what they share begins with the first
-    group they have in common; at most the shorter rest after it can be shared as well.
+    group they have in common; at most the shorter rest from there on can be shared. A later
+    group of the same pair leaves less, so a group whose rest isn't enough can be passed over.
     """
-    side = F.struct("node", "at", "size").alias("side")
-    hubs = left.join(chosen, "node").select("band", F.col("label").alias("hub_label"), side.alias("hub"))
-    met = left.select("band", "label", side).join(hubs, "band").where("label != hub_label")
-    ordered = met.select(F.greatest("side", "hub").alias("a"), F.least("side", "hub").alias("b"))
-    first = [F.min(f"{x}.at").alias(f"{x}_at") for x in "ab"] + [F.first(f"{x}.size").alias(f"{x}_size") for x in "ab"]
-    pairs = ordered.groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("hub")).agg(*first)
-    common = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
-    enough = common + 1e-6 >= (F.col("a_size") + F.col("b_size")) * (SIMILARITY / (1 + SIMILARITY))
-    return pairs.where(enough).select("node", "hub")
+    hubs = left.join(chosen, "node").select("band", *(F.col(name).alias(f"hub_{name}") for name in ("node", "label", "at", "size")))
+    common = F.least(F.col("size") - F.col("at"), F.col("hub_size") - F.col("hub_at"))
+    enough = common + 1e-6 >= (F.col("size") + F.col("hub_size")) * (SIMILARITY / (1 + SIMILARITY))
+    met = left.withColumnRenamed("band", "group").join(hubs, (F.col("group") == F.col("band")) & (F.col("label") != F.col("hub_label")) & enough)
+    return met.select(F.greatest("node", "hub_node").alias("node"), F.least("node", "hub_node").alias("hub")).distinct()
 
 
 def classes(rows: DataFrame, documents: DataFrame) -> DataFrame:
