@@ -197,6 +197,42 @@ def test_main_text_keeps_titles_leads_and_all_sections():
     assert pages.main_text(teaser, ("body", "article")).split("\n")[:6] == expected
 
 
+LONG = "Long text about fish. " * 30
+ARTICLE = f"<h1>Title</h1><p>Lead</p><p>{LONG}</p><p>End</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><header class='entry-header'><h1>Title</h1></header><p>Lead</p><p>{LONG}</p><p>End</p></article>",
+        f"<div class='content has-sidebar'>{ARTICLE}<div class=sidebar><p>no</div></div>",
+        f"<div class='sidebar-content'>{ARTICLE}<div id=left-sidebar><p>no</div></div>",
+        f"<form id=aspnetForm><div class=menu><a href=/>no</a></div><div>{ARTICLE}</div></form>",
+        f"<article><h1>Title</h1><section class=related-work><p>Lead</p></section><p class=share-price>{LONG}</p><p>End</p></article>",
+        f"<div id=page><h1>Title</h1><p>Lead</p><div class=text><p>{LONG}</p><p>End</p></div></div>",
+        f"<div class=post>{ARTICLE}</div><div id=comments class=comments-area>{f'<article><p>{LONG}</article>' * 9}</div>",
+        f"<main>{ARTICLE}</main><section class=related-posts>{f'<article><p>{LONG}</article>' * 9}</section><div class=ad>{LONG * 9}</div>",
+        f"<article><h1>Title</h1><p>L<span class='token comment'>ea</span>d</p><p>{LONG}</p><p>End</p></article><form>no<input></form>",
+    ],
+)
+def test_no_name_or_element_costs_an_article_its_text(page):
+    found = pages.blocks(f"<html><body class='single comments'><header><h1>no</h1></header>{page}<footer>no</footer>")
+    for path in ((), ("",), ("html", "body.comments.single", "div.page", "div.text"), ("html", "body.comments.single", "article")):
+        assert pages.main_text(found, path).split("\n") == ["Title", "Lead", LONG.strip(), "End"]
+
+
+def test_pages_of_a_host_agree_on_a_container(spark):
+    whole = f"<body><div class=story><p>First</p><div class=more><p>{LONG}</p></div></div>"
+    linked = f"<body><div class=story><p><a href=/>First</a></p><div class=more><p>{LONG}</p></div></div>"
+    made = [("http://one.example/1", whole, "old"), ("http://one.example/2", whole, "old"), ("http://ONE.example/3", linked, "old")]
+    made += [("http://two.example/", None, "old"), (None, "", "old"), (None, "<p>Text", None), ("http://one.example/4", "<nav>no</nav>", "")]
+    frame = spark.createDataFrame(made, "url string, html string, site string")
+    found = pages.extract(frame, "site")
+    assert found.columns == frame.columns
+    texts = Counter(row.site for row in found.collect())
+    assert texts == {f"First\n{LONG.strip()}": 3, "": 3, "Text": 1}
+
+
 @pytest.mark.parametrize("hubs", [1, 50])
 def test_classes_meet_in_all_their_texts(spark, words, monkeypatch, hubs):
     def signed_alike(texts):
