@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -78,6 +79,14 @@ class Block:
         return any(step.split(".")[0] in tags for step in self.path)
 
 
+@lru_cache(maxsize=4096)
+def named(attributes: str) -> tuple[frozenset[str], tuple[str, ...]]:
+    """What an element's class, id and role name: the parts beside an article, and all words in order."""
+    names = [one for group in CLASSES.findall(attributes) for one in "".join(group).split()]
+    words = {word for one in names for word in re.findall("[a-z]+", one.lower())}
+    return frozenset(filter(None, map(aside_word, names))), tuple(sorted(words))
+
+
 def aside_word(name: str) -> str | None:
     """The word by which a class name, id or role names a part beside the article, if it does."""
     words = [word.lower() for word in NAMES.findall(name)]
@@ -158,16 +167,16 @@ def blocks(html: str) -> list[Block]:
                 del stack[depth:]
             elif stack[depth][0] in LISTS:
                 break
-        names = [one for group in CLASSES.findall(tag[3]) for one in "".join(group).split()]
-        marks = {aside_word(one) for one in names} - {None} if name not in ("html", "body", "article", "main") else set()
+        marks, words = named(tag[3]) if tag[3] else (frozenset(), ())
+        if name in ("html", "body", "article", "main"):
+            marks = frozenset()
         headed = any(open_tag in ("article", "main") for open_tag, _, _ in stack)
         around = stack[-1][2] if stack else ()
         element = name in ASIDE and not (name == "header" and headed)
         if element or name == "form" or (marks - HEADERS if headed else marks):
             around = (*around, len(asides))
             asides.append("element" if element else "comments" if marks & COMMENTS else "name")
-        words = {word for one in names for word in re.findall("[a-z]+", one.lower())}
-        stack.append((name, ".".join([name, *sorted(words)]), around))
+        stack.append((name, ".".join([name, *words]), around))
     end_block()
     return without_asides(found, asides)
 
@@ -236,9 +245,11 @@ def extract(pages: DataFrame, name: str = "main_text") -> DataFrame:
     share of the pages.
     """
     site, path = free_name(pages, "site"), free_name(pages, "path")
-    votes = pages.select(host(F.col("url")).alias("host"), container("html").alias("path")).where("path is not null")
+    votes = pages.select(host(F.col("url")).alias("host"), container("html").alias("path"))
     counted = votes.groupBy("host", "path").agg(F.count("*").alias("votes"))
-    winners = stored(counted.groupBy("host").agg(F.max(F.struct("votes", "path")).alias("winner")), "host-paths")
+    # A filter on the path would run the extraction twice, so the largest one skips pages without a container.
+    winner = F.max(F.when(F.col("path").isNotNull(), F.struct("votes", "path")))
+    winners = stored(counted.groupBy("host").agg(winner.alias("winner")), "host-paths")
     winning = winners.select(F.col("host").alias(site), F.col("winner.path").alias(path))
     joined = pages.join(winning, host(pages["url"]) == F.col(site), "left")
     return joined.withColumn(name, text_in("html", path)).drop(site, path)
