@@ -21,7 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.llm.shared import WordIds, WordSplitter, byte_characters, table, tokenizer_spec
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
+
+from tradeflow.llm.shared import WordIds, WordSplitter, byte_characters, table, tokenizer, tokenizer_spec
 
 END = "</w>"
 LAST = 0x1000
@@ -57,6 +60,9 @@ class WordBpe:
         ordered = [pieces.get(at, b"") for at in range(max(pieces) + 1)]
         self.offsets = np.cumsum([0, *map(len, ordered)])
         self.bytes = np.frombuffer(b"".join(ordered), np.uint8)
+        self.normalizer = tokenizer(spec).normalizer
+        pattern = read["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.library_words = Split(Regex(pattern), "removed", invert=True)
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
     @staticmethod
@@ -112,6 +118,18 @@ class WordBpe:
             token = shorter[token]
         return ids
 
+    def split_words(self, text: str) -> list[str]:
+        """The words of ``text`` in lower case.
+
+        Characters that Python's Unicode version doesn't know may be letters or have other cases
+        in the library's; texts with such characters are split by the library.
+        """
+        if text.isascii():
+            return WORDS.split(text.lower())
+        if any(unicodedata.category(character) == "Cn" for character in set(text)):
+            return [word for word, _ in self.library_words.pre_tokenize_str(self.normalizer.normalize_str(text))]
+        return WORDS.split(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         parts = self.split.split(text) if self.split and "<|" in text else [text]
@@ -120,9 +138,7 @@ class WordBpe:
             if part in self.special:
                 out.append(np.array([self.special[part]], "<u4").tobytes())
                 continue
-            plain = part.isascii()
-            lower = (part if plain else unicodedata.normalize("NFC", part).replace("Σ", "σ")).lower()
-            out.extend(map(self.words.__getitem__, WORDS.split(lower)))
+            out.extend(map(self.words.__getitem__, self.split_words(part)))
         return b"".join(out)
 
     def decode(self, ids: bytes) -> bytes:
