@@ -71,6 +71,32 @@ def test_backtracking_gives_the_merges_of_the_library(spark):
     assert frame.select(round_trip_digests(frame.text, spec).alias("x")).where("x.n_tokens = 0").count() == 3
 
 
+def test_every_character_is_split_as_in_the_library():
+    spec = tokenizer_spec("word_bpe_49k.json")
+    library, own = tokenizer(spec), WordBpe(spec)
+    texts = [f"a{chr(code)}b {chr(code)}1" for code in range(0x20000) if not 0xD800 <= code < 0xE000]
+    encoded = library.encode_batch(texts, add_special_tokens=False)
+    wrong = [text for text, one in zip(texts, encoded, strict=True) if np.frombuffer(own.encode(text), "<u4").tolist() != one.ids]
+    assert not wrong
+
+
+def test_vectors_of_all_sizes_are_searched_in_several_lists(spark, monkeypatch):
+    monkeypatch.setattr(adaptive_scan, "LIST_ROWS", 250)
+    monkeypatch.setattr(adaptive_scan, "BLOCK_ROWS", 100)
+    random = np.random.default_rng(8)
+    whole = random.normal(size=(30, 24))[random.integers(0, 30, 3000)] + random.normal(scale=0.4, size=(3000, 24))
+    whole[::3, 16:] = 0
+    made = [(i, v[:16].tolist() if i % 3 == 0 else v.tolist()) for i, v in enumerate(whole)]
+    frame = spark.createDataFrame(made, "vec_id long, embedding array<double>")
+    found = adaptive_scan.nearest_neighbours(frame, frame.where("vec_id % 50 = 0"), 10).collect()
+    scores = whole[::50] @ whole.T
+    scores[np.arange(60), np.arange(0, 3000, 50)] = -np.inf
+    exact = {(50 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:10]}
+    assert len(found) == len({(r.query_id, r.rank) for r in found}) == 600
+    assert len({(r.query_id, r.vec_id) for r in found} & exact) >= 540
+    assert all(r.score == pytest.approx(scores[r.query_id // 50, r.vec_id]) for r in found)
+
+
 def test_highest_products_are_exact(spark):
     random = np.random.default_rng(4)
     vectors = np.round(random.normal(size=(300, 10)), 1)  # rounded, so that scores tie

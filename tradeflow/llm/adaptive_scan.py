@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,35 +105,44 @@ class ScannedList:
         return self.ids[alive][best], exact[best]
 
 
+def parts(sizes: dict[int, int]) -> Column:
+    """The number of blocks that ``list`` falls into."""
+    return F.get(F.array(*(F.lit(-(-sizes.get(at, 0) // BLOCK_ROWS)) for at in range(max(sizes, default=0) + 1))), F.col("list"))
+
+
 def in_blocks(rows: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """``list``, ``vec_id`` and ``embedding`` as one row per block; a list of any size falls into even blocks."""
-    splits = F.array(*(F.lit(-(-sizes.get(at, 0) // BLOCK_ROWS)) for at in range(max(sizes, default=0) + 1)))
-    block = F.pmod(F.xxhash64("vec_id"), F.get(splits, F.col("list")))
+    block = F.pmod(F.xxhash64("vec_id"), parts(sizes))
 
     def packed(group: pa.Table) -> pa.Table:
         matrix = np.array(group["embedding"].to_pylist(), "<f8")
-        columns = [group["list"][:1], [np.array(group["vec_id"], "<i8").tobytes()], [matrix.tobytes()]]
-        return pa.table(columns, ["list", "ids", "vectors"])
+        columns = [group["list"][:1], group["part"][:1], [np.array(group["vec_id"], "<i8").tobytes()], [matrix.tobytes()]]
+        return pa.table(columns, ["list", "part", "ids", "vectors"])
 
-    return rows.withColumn("part", block).groupBy("list", "part").applyInArrow(packed, "list int, ids binary, vectors binary")
+    schema = "list int, part long, ids binary, vectors binary"
+    return rows.withColumn("part", block).groupBy("list", "part").applyInArrow(packed, schema)
 
 
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int) -> DataFrame:
     """Each query's ``count`` nearest rows found: query_id, rank, vec_id, score (inner product).
 
     Every row is in a list; only the centroids come from a sample of :data:`SAMPLE` rows.
-    Zero vectors take no part, nor do those whose size differs from the most frequent one.
+    Zero vectors take no part. Shorter vectors are filled with zeros up to the longest one, which
+    leaves their products as they are; a query given twice is answered once.
     """
     spark = embeddings.sparkSession
     result = "query_id long, rank int, vec_id long, score double"
-    rows = usable(embeddings).where(F.exists("embedding", lambda x: x != 0))
-    common = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if common is None:
+    given = usable(embeddings).where(F.exists("embedding", lambda x: x != 0))
+    wanted = usable(queries).where(F.exists("embedding", lambda x: x != 0)).dropDuplicates(["vec_id"])
+    total, longest = given.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    if not total:
         return spark.createDataFrame([], result)
-    alike = F.size("embedding") == common.n
-    drawn = rows.where(alike).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()
+    width = max(longest, wanted.agg(F.max(F.size("embedding"))).first()[0] or 0)
+    filled = F.concat("embedding", F.array_repeat(F.lit(0.0), width - F.size("embedding")))
+    rows, wanted = (vectors.withColumn("embedding", filled) for vectors in (given, wanted))
+    drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()
     sample = np.vstack(drawn["embedding"].to_numpy())
-    centres = centroids(sample, min(LISTS, max(1, common["count"] // LIST_ROWS), len(drawn)))
+    centres = centroids(sample, min(LISTS, max(1, total // LIST_ROWS), len(drawn)))
     probed = lists_to_probe(sample, centres, count)
 
     def nearest_lists(number: int, sizes: np.ndarray):
@@ -149,25 +158,26 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int) ->
         return found("embedding")
 
     def assigned(found: DataFrame, number: int, name: str, held: np.ndarray) -> tuple[DataFrame, dict[int, int]]:
-        listed = stored(found.where(alike).select(F.explode(nearest_lists(number, held)).alias("list"), "vec_id", "embedding"), name)
+        listed = stored(found.select(F.explode(nearest_lists(number, held)).alias("list"), "vec_id", "embedding"), name)
         sizes = dict(listed.groupBy("list").count().collect())
         return stored(in_blocks(listed, sizes), f"{name}-blocks"), sizes
 
     index, sizes = assigned(rows, 1, "lists", np.full(len(centres), count + 1))
-    wanted = usable(queries).where(F.exists("embedding", lambda x: x != 0)).dropDuplicates(["vec_id"])
     held = np.array([sizes.get(at, 0) for at in range(len(centres))])
-    asked = assigned(wanted, probed, "queries", held)[0].toDF("list", "query_ids", "query_vectors")
+    asked = assigned(wanted, probed, "queries", held)[0].drop("part").toDF("list", "query_ids", "query_vectors")
+    # Queries go to each block of a list by itself, so that a popular list is many tasks' work.
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts(sizes).cast("long") - 1)))
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, block = None, None
         for batch in batches:
             for ids, vectors, query_ids, query_vectors in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if last != ids:
-                    last, block = ids, ScannedList(np.frombuffer(ids, "<i8"), np.frombuffer(vectors, "<f8").reshape(-1, common.n))
+                    last, block = ids, ScannedList(np.frombuffer(ids, "<i8"), np.frombuffer(vectors, "<f8").reshape(-1, width))
                 found = [
                     (query_id, *block.nearest(query_id, query, count))
                     for query_id, query in zip(
-                        np.frombuffer(query_ids, "<i8"), np.frombuffer(query_vectors, "<f8").reshape(-1, common.n), strict=True
+                        np.frombuffer(query_ids, "<i8"), np.frombuffer(query_vectors, "<f8").reshape(-1, width), strict=True
                     )
                 ]
                 columns = [
@@ -177,7 +187,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int) ->
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
-    pairs = index.join(asked, "list").select("ids", "vectors", "query_ids", "query_vectors")
+    pairs = index.join(asked, ["list", "part"]).select("ids", "vectors", "query_ids", "query_vectors")
     best = pairs.mapInArrow(scanned, "query_id long, vec_id long, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", place.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
