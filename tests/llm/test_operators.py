@@ -189,6 +189,24 @@ def test_licence_notices_are_named_and_confirmed(words):
     assert not model.notices("")
 
 
+def test_precision_and_recall_of_unseen_notices(words):
+    model = licences.fit([" ".join(words[i : i + 1 + i % 12]) for i in range(400)])
+    notices = {
+        "mit": ["Released under the MIT License.", "This project is licensed under the terms of the MIT license."],
+        "apache": ["Licensed under the Apache License, Version 2.0.", "Apache 2.0, see the license file"],
+        "gpl": ["This work is licensed under the GNU General Public License, version 3.", "GPLv3", "Licensed under GPL-2.0-or-later."],
+        "cc": ["Licensed under CC BY-NC 4.0.", "CC0 1.0 Universal", "All photos are under a Creative Commons Attribution license."],
+        "bsd": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.", "Released under the 3-clause BSD license"],
+        "unknown": ["Boost Software License 1.0", "Licensed under the ISC License.", "Released under the zlib license."],
+    }
+    plain = ["Mit.", "This.", "By.", "mit mit mit", "He lost his fishing licence.", "The committee met on Monday.", "Is", " ".join(words[600:640])]
+    made = [(text, family) for family, texts in notices.items() for text in texts]
+    found = [(text, notice[2]) for text in [text for text, _ in made] + plain for notice in model.notices(text)]
+    right = len(set(made) & set(found))
+    assert right >= 0.9 * len(made) and right >= 0.9 * len(found)
+    assert not {text for text, _ in found} & set(plain)
+
+
 def test_licences_without_a_template_and_wrapped_notices_are_found(spark, words, monkeypatch):
     plain = [" ".join(words[i : i + 1 + i % 12]) for i in range(400)]
     monkeypatch.setattr(licences, "plain_paragraphs", lambda documents: plain)

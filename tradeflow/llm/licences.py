@@ -1,11 +1,12 @@
 """Licence notices in documents, by a paragraph classifier.
 
 A logistic regression over hashed word pairs and single words names a paragraph's licence
-family. It learns from the notices below, with words left out and numbers changed, and from
-a sample of at most :data:`PLAIN` paragraphs of the corpus that name no licence. A fifth of
-these is held out and sets how unlikely "no licence" must be in a notice. If no family is as
-likely as :data:`SURE`, the family is unknown. Each notice also says whether the word
-sequences of its family's templates confirm it; licences without a template stay unconfirmed.
+family. It learns from public licence texts and from licence names in usual phrases, with
+words left out and numbers changed, and from a sample of at most :data:`PLAIN` paragraphs of
+the corpus that name no licence. A fifth of these is held out and sets how unlikely "no
+licence" must be in a notice. Whole licences of other families are held out too and set how
+sure a family must be; below that it is unknown. Each notice also says whether the word
+sequences of its family's names and texts confirm it.
 
 Lines that break within a sentence are joined first. If the joined text is no notice, its
 lines that look like one are judged without the others.
@@ -22,62 +23,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.llm.licence_texts import NAMES, OTHER_SENSES, OTHERS, PHRASES, TEXTS
 from tradeflow.llm.shared import table
 from tradeflow.llm.word_hashes import mixed, sequences, word_hashes
 
 BUCKETS = 1 << 13
 PLAIN = 2000
-COPIES = 24
+#: Characters kept of each paragraph to learn from.
+LONGEST = 2000
+COPIES = 3
 FALSE = 0.002
 STRICTEST, LOOSEST = 0.05, 0.5
-SURE = 0.5
+#: The share of notices of other licences that may pass for a family, and the bounds of the limit that follows.
+MISTAKEN = 0.1
+LEAST_SURE, MOST_SURE = 0.5, 0.9
 CONFIRMED = 0.5
 NONE, UNKNOWN = "none", "unknown"
 
-#: Short notices of each licence family, as files and pages carry them.
-NOTICES = {
-    "apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
-        "This project is released under the Apache License 2.0.",
-        "SPDX-License-Identifier: Apache-2.0",
-    ),
-    "bsd": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "Licensed under the BSD 3-Clause License.",
-        "Use of this source code is governed by a BSD-style license.",
-        "SPDX-License-Identifier: BSD-3-Clause",
-    ),
-    "cc": (
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Text is available under the Creative Commons Attribution-ShareAlike License.",
-    ),
-    "gpl": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-        "Released under the GNU Lesser General Public License, version 2.1 or later.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-    ),
-    "mit": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
-    ),
-    "unknown": (
-        "All rights reserved.",
-        "This software is licensed, not sold.",
-        "Licensed under the terms of the vendor's license agreement.",
-        "Released under a custom license; see the license file for the terms.",
-        "Use of this material is subject to the license of its owner.",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "If a copy of the license was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
-        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-    ),
-}
+#: Single words that name a licence; any other word alone, "mit" included, is no notice.
+SINGLE = {name.lower() for names in NAMES.values() for name in names if name.isalnum()} - {"mit"}
 LICENSING = re.compile(r"licen[cs]|copyright|\bspdx\b|redistribut|permission", re.IGNORECASE)
 #: A line break within a sentence; a blank line and a line that only names a licence end one.
 WRAPPED = re.compile(r"(?<![.!?:;\n])\n(?!\s*(?:\n|\Z)|[^\w\n]*SPDX-)")
@@ -103,13 +67,17 @@ def features(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class LicenceModel:
-    """The weights of each family, the word sequences of its templates, and the chance of no licence that notices stay below."""
+    """The weights of each family and the word sequences of its templates.
+
+    Notices stay below ``limit`` in their chance of no licence; families are named from ``sure`` on.
+    """
 
     families: list[str]
     weights: np.ndarray
     bias: np.ndarray
-    templates: dict[str, list[np.ndarray]]
+    templates: dict[str, list[tuple[int, np.ndarray]]]
     limit: float = LOOSEST
+    sure: float = LEAST_SURE
 
     def chances(self, text: str) -> np.ndarray:
         """The probability of each family, for each line of ``text``."""
@@ -121,9 +89,11 @@ class LicenceModel:
         return scores / scores.sum(1, keepdims=True)
 
     def similarity(self, paragraph: str, family: str) -> float:
-        """The largest share of a template's word triples that ``paragraph`` has."""
-        own = sequences(word_hashes(spelled(paragraph))[0], 3)
-        return max((float(np.isin(template, own).mean()) for template in self.templates.get(family, ())), default=0.0)
+        """The largest share of a template's word triples, or pairs if it has two words, that ``paragraph`` has."""
+        words = word_hashes(spelled(paragraph))[0]
+        own = {length: sequences(words, length) for length in (1, 2, 3)}
+        shares = (float(np.isin(template, own[length]).mean()) for length, template in self.templates.get(family, ()))
+        return max(shares, default=0.0)
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """The first line of each notice and the one after its last."""
@@ -148,28 +118,47 @@ class LicenceModel:
         out = []
         for first, end in spans:
             chances = self.chances(" ".join(lines[first:end]))[0]
-            if chances[0] >= self.limit:
+            words = {word.lower() for word in re.findall(r"\w+", " ".join(lines[first:end]))}
+            if chances[0] >= self.limit or (len(words) < 2 and not words <= SINGLE):
                 continue
             family, chance = self.families[best := int(chances[1:].argmax()) + 1], float(chances[best])
-            if chance < SURE:
+            if chance < self.sure:
                 family = UNKNOWN
             notice = "\n".join(lines[first:end])
             similarity = self.similarity(notice, family)
-            out.append((first, notice, family, chance, similarity, similarity >= CONFIRMED))
+            out.append((first, notice, family, chance, similarity, similarity > CONFIRMED))
         return out
 
 
+def examples() -> tuple[list[str], list[str]]:
+    """Notices to learn from and their families; words of notices that stand alone name no licence, unless they are a name."""
+    texts, labels = [], []
+    for family, names in NAMES.items():
+        notices = [*TEXTS[family], *(phrase.format(name) for name in names for phrase in PHRASES if name != "MIT" or phrase != "{}")]
+        texts += notices
+        labels += [family] * len(notices)
+    alone = sorted({word.lower() for text in texts for word in re.findall(r"\w+", text)} - SINGLE)
+    plain = [*alone, *OTHER_SENSES]
+    return texts + plain, labels + [NONE] * len(plain)
+
+
+def template(text: str) -> tuple[int, np.ndarray]:
+    """The word triples of ``text``, or the one run of its words if it has fewer, and their length."""
+    words = word_hashes(spelled(text))[0]
+    length = min(3, len(words))
+    return length, sequences(words, length)
+
+
 def fit(plain: list[str]) -> LicenceModel:
-    """Learn from :data:`NOTICES` and from ``plain`` paragraphs without a licence."""
+    """Learn from public licences and from ``plain`` paragraphs without a licence."""
     random, texts, labels = np.random.default_rng(3), [], []
-    families = [NONE, *NOTICES]
-    for label, family in enumerate(families[1:], 1):
-        for notice in NOTICES[family]:
-            for copy in range(COPIES):
-                words = np.array(notice.split())
-                kept = words[random.random(len(words)) > 0.1 * (copy % 3)]
-                texts.append(" ".join(kept) or notice)
-                labels.append(label)
+    families = [NONE, *NAMES]
+    for text, family in zip(*examples(), strict=True):
+        for copy in range(COPIES if family != NONE else 1):
+            words = np.array(text.split())
+            kept = words[random.random(len(words)) > 0.1 * copy] if len(words) > 5 else words
+            texts.append(" ".join(kept) or text)
+            labels.append(families.index(family))
     tested = random.random(len(plain)) < 0.2
     texts += [text for text, test in zip(plain, tested, strict=True) if not test]
     labels += [0] * (len(texts) - len(labels))
@@ -186,30 +175,40 @@ def fit(plain: list[str]) -> LicenceModel:
         error = (chance / chance.sum(1, keepdims=True) - target) * balance / len(texts)
         weights -= 20 * (rows.T @ error + 1e-5 * weights)
         bias -= 2 * error.sum(0)
-    templates = {
-        family: [sequences(word_hashes(spelled(notice))[0], 3) for notice in notices] for family, notices in NOTICES.items()
-    }
+    templates = {family: [template(text) for text in (*TEXTS[family], *NAMES[family])] for family in NAMES}
     model = LicenceModel(families, weights.astype(np.float64), bias, templates)
     held_out = [text.replace("\n", " ").split() for text, test in zip(plain, tested, strict=True) if test]
     pieces = {" ".join(words[:size]) for words in held_out for size in (1, 3, 6, 12, len(words))}
     if pieces:
         chances = model.chances("\n".join(sorted(pieces)))[:, 0]
         model.limit = float(np.clip(np.quantile(chances, FALSE), STRICTEST, LOOSEST))
+    others = [phrase.format(name) for name in OTHERS for phrase in PHRASES]
+    known = [at for at, family in enumerate(families) if family not in (NONE, UNKNOWN)]
+    mistaken = model.chances("\n".join(others))[:, known].max(1)
+    model.sure = float(np.clip(np.quantile(mistaken, 1 - MISTAKEN), LEAST_SURE, MOST_SURE))
     return model
 
 
 def plain_paragraphs(documents: DataFrame) -> list[str]:
     """Up to :data:`PLAIN` paragraphs, or their first words, that name no licence; one each of the documents with the lowest hashes."""
-    drawn = documents.where("text is not null").select("text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(PLAIN)
+    lines = F.split(F.regexp_replace("text", r"\s*\n\s*", "\n"), "\n")
+    longest = F.substring(F.array_max(F.transform(lines, lambda line: F.struct(F.length(line).alias("size"), line.alias("line"))))["line"], 1, LONGEST)
+    # About twice as many documents as needed pass the hash threshold; only their texts are cut, and only the lines meet.
+    share = min(1.0, 2 * PLAIN / max(documents.count(), 1))
+    key = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31))
+    few = documents.where(F.col("text").isNotNull() & (key < int(share * (1 << 31))))
+    keyed = few.select(key.alias("key"), "doc_id", longest.alias("line"))
     found = []
-    for at, row in enumerate(drawn.toLocalIterator()):
-        words = max(row.text.split("\n"), key=len).split()[:300]
-        found.append(" ".join(words[: (1, 3, 6, 12, 300)[at % 5]]))
+    for at, row in enumerate(keyed.orderBy("key", "doc_id").limit(PLAIN).toLocalIterator()):
+        found.append(" ".join(row.line.split()[: (1, 3, 6, 12, 300)[at % 5]]))
     return [line for line in found if line and not LICENSING.search(line)]
 
 
 def scan(documents: DataFrame, model: LicenceModel) -> DataFrame:
-    """One row per licence notice in ``text``: doc_id, paragraph (its first line, from 0), notice, family, probability, similarity, confirmed."""
+    """One row per licence notice in ``text``: doc_id, paragraph (its first line, from 0), notice, family, probability, similarity, confirmed.
+
+    Whole texts are read, of any length; null and empty ones hold no notice. Other columns don't matter.
+    """
 
     def notices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
