@@ -103,6 +103,10 @@ class Inputs:
         """The allocated flows; in :func:`saved_inputs`, as they were saved."""
         return self.stages.read("flows") if self.stages else self.allocation().disaggregated
 
+    def resolved_totals(self) -> DataFrame:
+        """Flows with the tonnes of :meth:`resolved` per country, channel and data source, but not per species."""
+        return self.resolved() if self.stages else self.allocation().unsplit
+
     @cached_property
     def _allocation(self) -> allocation.Allocation:
         flows = allocation.mean_annual_flows(self.extract())
@@ -615,12 +619,12 @@ def resolved_species_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolved_consumer_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifteen consumers with the most allocated tonnes, by channel."""
-    return resolved.ranking_by_channel(_resolved(spark, tables_dir), "consumer_iso3c", 15)
+    return resolved.ranking_by_channel(Inputs(spark, tables_dir).resolved_totals(), "consumer_iso3c", 15)
 
 
 def resolved_producer_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 25 largest producers by channel and by data source."""
-    return resolved.resolved_producer_ranking(_resolved(spark, tables_dir))
+    return resolved.resolved_producer_ranking(Inputs(spark, tables_dir).resolved_totals())
 
 
 def raw_producer_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -632,7 +636,7 @@ def raw_producer_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolved_exporter_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifteen largest exporters of allocated traded tonnes, by channel."""
-    return resolved.resolved_exporter_ranking(_resolved(spark, tables_dir))
+    return resolved.resolved_exporter_ranking(Inputs(spark, tables_dir).resolved_totals())
 
 
 def resolved_skate_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:

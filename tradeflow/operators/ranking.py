@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.functions.joins import null_safe_join
+from tradeflow.functions.joins import broadcast_if_bounded, null_safe_join
 
 
 def _as_col(c: str | Column) -> Column:
@@ -22,6 +22,7 @@ def top_n_breakdown(
     measure: str = "consumption_live_t",
     n: int = 10,
     by: Sequence[str] = (),
+    by_groups: int | None = None,
 ) -> DataFrame:
     """The ``n`` largest groups by total ``measure``, each split by ``fill``.
 
@@ -29,7 +30,8 @@ def top_n_breakdown(
     are skipped, so a group with only NULL measures has a NULL total).  Groups are ranked
     by total descending with NULL totals last, ties to the smaller value in binary string
     order and a NULL group last.  With ``by`` columns the ranking is done per group of
-    them.  Without ``fill``, ``fill`` is NULL and ``value`` equals ``group_total``.
+    them; if ``by_groups`` says how many there are at most, the kept groups can be broadcast.
+    Without ``fill``, ``fill`` is NULL and ``value`` equals ``group_total``.
 
     Returns ``(*by, rank, group, fill, value, group_total)``.
     """
@@ -48,7 +50,10 @@ def top_n_breakdown(
         # A global top-n: each partition keeps its own n best before a single merge.
         top = groups.orderBy(*order).limit(n)
         top = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    top = F.broadcast(top.withColumn("rank", F.col("rank").cast("int")))  # at most n rows per group of `by`
+    groups_bound = by_groups if by else 1
+    top = broadcast_if_bounded(
+        top.withColumn("rank", F.col("rank").cast("int")), None if groups_bound is None else n * groups_bound
+    )
     if fill is None:
         return top.select(*by, "rank", "group", F.lit(None).cast("string").alias("fill"),
                           F.col("group_total").alias("value"), "group_total")

@@ -344,9 +344,24 @@ class Allocation:
     def disaggregated(self) -> DataFrame:
         """The resolved flows: species flows and split flows labelled as trade data, then
         the latent landings.  Keys may repeat; rows are not re-summed."""
+        return self._with_species_and_latent(self.split_flows)
+
+    @cached_property
+    def unsplit(self) -> DataFrame:
+        """The resolved flows before coarse names are split: the same tonnes per producer,
+        exporter, consumer, channel and data source, for results that don't ask for species.
+
+        The weights of one parent sum to 1, so a coarse flow counts whole at each level where
+        its name has landed species left, and no row is fanned out to them."""
+        parents = self.weights.select("level", *self.keys, F.col("parent").alias("_name")).distinct()
+        joined = self.flows.withColumn("_name", F.col("sciname")).join(self._bounded(parents, 4), [*self.keys, "_name"])
+        return self._with_species_and_latent(joined.select(*self.keys, *FLOW_KEYS[1:], T))
+
+    def _with_species_and_latent(self, coarse: DataFrame) -> DataFrame:
+        """``coarse`` with the species flows, both labelled as trade data, and the latent landings."""
         trade = (
             self.species_flows.select(*self.keys, *FLOW_KEYS[1:], T)
-            .unionByName(self.split_flows)
+            .unionByName(coarse)
             .withColumn("data_source", F.lit(DISAGGREGATED_LABEL))
         )
         return trade.unionByName(self.latent_landings).select(*RESOLVED_COLUMNS, *self.keys[1:])

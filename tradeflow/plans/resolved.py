@@ -31,7 +31,7 @@ def resolved_producer_ranking(resolved: DataFrame, n: int = 25) -> DataFrame:
             ("data_source", {"_fill": F.col("data_source")}),
         ],
     )
-    return top_n_breakdown(stacked, S, "_fill", n=n, by=["fill_by"])
+    return top_n_breakdown(stacked, S, "_fill", n=n, by=["fill_by"], by_groups=2)
 
 
 def resolved_exporter_ranking(resolved: DataFrame, n: int = 15) -> DataFrame:
@@ -42,7 +42,7 @@ def resolved_exporter_ranking(resolved: DataFrame, n: int = 15) -> DataFrame:
 
 def _by_groups(rows: DataFrame, groups: list[tuple[str, str]], n: int) -> DataFrame:
     stacked = stack_variants(rows, "by", [(tag, {"_group": F.col(col)}) for tag, col in groups])
-    return top_n_breakdown(stacked, "_group", "consumption_source", n=n, by=["by"])
+    return top_n_breakdown(stacked, "_group", "consumption_source", n=n, by=["by"], by_groups=len(groups))
 
 
 def resolved_skate_rankings(

@@ -50,7 +50,7 @@ def status_rankings(status_rows: DataFrame, n: int = 20) -> DataFrame:
     stacked = stack_variants(
         status_rows, "by", [("consumer", {"_group": F.col("consumer_iso3c")}), ("producer", {"_group": F.col(S)})]
     )
-    ranked = top_n_breakdown(stacked, "_group", "status", n=n, by=["by"])
+    ranked = top_n_breakdown(stacked, "_group", "status", n=n, by=["by"], by_groups=2)
     return ranked.select(
         "by", "rank", "group", F.col("fill").alias("status"), status_order("fill").alias("status_order"),
         "value", "group_total",
