@@ -131,6 +131,35 @@ def test_near_copies_share_a_class_and_others_do_not(spark, words):
     assert near_duplicates.one_of_each(rows(spark, made)).count() == 9
 
 
+def test_few_copies_below_the_limit_are_compared(spark, words):
+    texts = []
+    for at in range(30):
+        copy = words[:150]
+        copy[4 * at + 10], copy[(4 * at + 60) % 140], copy[(4 * at + 102) % 140] = words[1000 + 3 * at : 1003 + 3 * at]
+        texts.append(" ".join(copy))
+    runs = rows(spark, texts).select(F.col("doc_id").alias("node"), near_duplicates.word_runs("text").alias("runs"))
+    left = near_duplicates.undecided(near_duplicates.rarest_groups(runs), runs.limit(0).select("node", F.col("node").alias("label")))
+    assert left.select("node").distinct().count() == 30
+    assert near_duplicates.promising(left, left.select("node").distinct()).count() < 45
+
+
+def test_classes_join_by_one_link_each(spark, monkeypatch):
+    followed = []
+    components = near_duplicates.components
+    monkeypatch.setattr(near_duplicates, "components", lambda links: followed.append(links.count()) or components(links))
+    labels = spark.createDataFrame([(i, i // 10 * 10) for i in range(30)], "node long, label long")
+    pairs = [(i, j, 10, 0) for i in range(10, 20) for j in range(10)] + [(40, 25, 40, 20)]
+    found = spark.createDataFrame(pairs, "node long, hub long, label long, hub_label long")
+    merged = {row.node: row.label for row in near_duplicates.merged(labels, found).collect()}
+    assert merged == {i: 0 if i < 20 else 20 for i in [*range(30), 40]} and followed == [2]
+
+
+def test_wanted_keys_are_all_found(spark):
+    keys = spark.range(-3000, 3000).select((F.col("id") * 7_777_777_777).alias("key"), "id")
+    found = [row.id for row in near_duplicates.probably_in(keys, keys.where("id % 10 = 0")).collect()]
+    assert set(range(-3000, 3000, 10)) <= set(found) and len(found) < 700
+
+
 @pytest.mark.parametrize("together", [0, 2000])
 def test_repeated_windows_are_removed_exactly(spark, words, monkeypatch, together):
     monkeypatch.setattr(repeated_passages, "TOGETHER", together)

@@ -13,14 +13,15 @@ those of long chains of edited copies.
 
 The texts of such groups are grouped anew, by their rarest runs of words: two texts can only
 be similar if they share one of the rarest fifth of either, and what very many texts share is
-not among these. While a group has more than one class, a few texts outside its largest class
-meet all texts of the other classes. In the end any two texts of a group have met or are in
-one class.
+not among these. While a group has more than one class, texts outside its largest class meet all texts
+of the other classes: first a few, as most classes join then, then more, then all that are left.
+In the end any two texts of a group have met or are in one class.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,11 @@ SIMILARITY = 0.8
 BANDS = 20
 ROWS = 5
 HUBS = 128
+MORE_HUBS = 8
 COORDINATES = BANDS * ROWS
 PLACES = 1 << 18
+BITS = 1 << 25
+SKETCH = 16
 POISSON = np.cumsum([np.exp(-1) / np.prod(np.arange(1, n + 1)) for n in range(12)])
 
 
@@ -127,7 +131,8 @@ def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
 def rarest_groups(runs: DataFrame) -> DataFrame:
     """A group (``band``) for each run of words that is among the rarest of several texts (``node``).
 
-    ``at`` is the run's place in the text's order of rarity, and ``size`` the text's number of runs.
+    ``at`` is the run's place in the text's order of rarity, ``size`` the text's number of runs,
+    and ``sketch`` has a bit for each of them.
     A similar text shares at least :data:`SIMILARITY` of a text's runs, so it has one of any
     selection of more than the rest. The order by rarity is the same for all texts; it comes
     from counts of hashed runs, a table of fixed size.
@@ -145,25 +150,47 @@ def rarest_groups(runs: DataFrame) -> DataFrame:
     times = np.zeros(PLACES, np.int64)
     times[sums["place"]] = sums["times"]
 
-    @F.arrow_udf(T.ArrayType(T.LongType()))
+    longs = T.ArrayType(T.LongType())
+
+    @F.arrow_udf(T.StructType([T.StructField("bands", longs), T.StructField("sketch", longs)]))
     def rarest(column: pa.Array) -> pa.Array:
-        found = []
+        found, sketches = [], []
         for one in column:
             keys = np.frombuffer(one.as_buffer(), np.uint64)
             order = np.lexsort((keys, times[(keys % np.uint64(PLACES)).astype(np.int64)]))
-            found.append(keys[order[: len(keys) - int(np.ceil(SIMILARITY * len(keys) - 1e-9)) + 1]].view(np.int64))
-        return pa.array(found, pa.list_(pa.int64()))
+            first = keys[order[: len(keys) - int(np.ceil(SIMILARITY * len(keys) - 1e-9)) + 1]]
+            bits = np.zeros(64 * SKETCH, np.uint8)
+            bits[(keys >> np.uint64(40)) % np.uint64(len(bits))] = 1
+            found.append(first.view(np.int64))
+            sketches.append(np.packbits(bits).view(np.int64))
+        columns = [pa.array(x, pa.list_(pa.int64())) for x in (found, sketches)]
+        return pa.StructArray.from_arrays(columns, ["bands", "sketch"])
 
     size = (F.length("runs") / 8).cast("int")
-    listed = stored(runs.select("node", size.alias("size"), F.posexplode(rarest("runs")).alias("at", "band")), "rarest")
+    made = runs.select("node", size.alias("size"), rarest("runs").alias("made"))
+    listed = stored(made.select("node", "size", "made.sketch", F.posexplode("made.bands").alias("at", "band")), "rarest")
     several = listed.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1").select("band")
     return listed.join(several, "band")
 
 
+def probably_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``wanted``, and few others.
+
+    One bit stands for all keys with the same remainder, so the bits fit every executor, and
+    most rows that a join with ``wanted`` would drop needn't be shuffled for it.
+    """
+    place = F.pmod("key", F.lit(BITS))
+    bits = wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "bucket")
+    return marked.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(rows.columns)
+
+
 def verified(pairs: DataFrame, runs: DataFrame) -> DataFrame:
-    """The pairs (node, hub) whose texts are similar."""
+    """The ``pairs`` whose texts, ``node`` and ``hub``, are similar."""
     joined = pairs.join(runs, "node").join(runs.toDF("hub", "hub_runs"), "hub").where(similar("runs", "hub_runs"))
-    return stored(joined.select("node", "hub"), "similar")
+    return stored(joined.select(pairs.columns), "similar")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -185,6 +212,16 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def merged(labels: DataFrame, found: DataFrame) -> DataFrame:
+    """``labels`` after the classes ``label`` and ``hub_label`` of each row of ``found`` have joined.
+
+    Only one link between two classes is followed, however many of their texts are similar.
+    """
+    joined = components(found.select(F.col("label").alias("node"), F.col("hub_label").alias("hub")).distinct())
+    renamed = labels.join(joined.toDF("label", "newer"), "label", "left").select("node", F.coalesce("newer", "label").alias("label"))
+    return stored(renamed.union(joined).distinct(), "labels")
+
+
 def undecided(sides: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of groups with more than one class, with their ``label`` and the group's ``largest`` class and ``total``."""
     named = sides.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -194,30 +231,46 @@ def undecided(sides: DataFrame, labels: DataFrame) -> DataFrame:
     return stored(named.join(groups.where("classes > 1").select("band", F.col("most.label").alias("largest"), "total"), "band"), "sides")
 
 
-def next_hubs(left: DataFrame) -> DataFrame:
-    """``node`` of a few texts outside the largest class of each group.
+def next_hubs(left: DataFrame, most: int | None) -> DataFrame:
+    """``node`` of up to ``most`` texts outside the largest class of each group; of all such texts, if it is None.
 
-    A text only counts in its largest group, so that a text of a large group isn't chosen for
-    each small one that it is in as well. The largest group of all always gives some.
+    With a limit, a text only counts in its largest group, so that a text of a large group
+    isn't chosen for each small one that it is in as well.
     """
+    if most is None:
+        return stored(left.where("label != largest").select("node").distinct(), "hubs")
     home = F.max(F.struct("total", "band")).over(Window.partitionBy("node"))
     place = F.row_number().over(Window.partitionBy("band").orderBy("node"))
     outside = left.withColumn("home", home).where("home.band = band and label != largest")
-    return stored(outside.withColumn("place", place).where(F.col("place") <= HUBS).select("node"), "hubs")
+    return stored(outside.withColumn("place", place).where(F.col("place") <= most).select("node"), "hubs")
 
 
 def promising(left: DataFrame, chosen: DataFrame) -> DataFrame:
     """Pairs (node, hub) of each chosen text and those of other classes in its groups, if they can be similar.
 
+    Each has the two texts' classes, ``label`` and ``hub_label``.
+
     Both texts list their runs in the same order, so what they share begins with the first
     group they have in common; at most the shorter rest from there on can be shared. A later
     group of the same pair leaves less, so a group whose rest isn't enough can be passed over.
+
+    Each bit that only one sketch has is a run that the other text lacks, and a similar text
+    lacks few.
     """
-    hubs = left.join(chosen, "node").select("band", *(F.col(name).alias(f"hub_{name}") for name in ("node", "label", "at", "size")))
+    names = "node", "label", "at", "size", "sketch"
+    hubs = left.join(chosen, "node").select("band", *(F.col(name).alias(f"hub_{name}") for name in names))
     common = F.least(F.col("size") - F.col("at"), F.col("hub_size") - F.col("hub_at"))
-    enough = common + 1e-6 >= (F.col("size") + F.col("hub_size")) * (SIMILARITY / (1 + SIMILARITY))
-    met = left.withColumnRenamed("band", "group").join(hubs, (F.col("group") == F.col("band")) & (F.col("label") != F.col("hub_label")) & enough)
-    return met.select(F.greatest("node", "hub_node").alias("node"), F.least("node", "hub_node").alias("hub")).distinct()
+    needed = (F.col("size") + F.col("hub_size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+
+    def lacking(one: str, other: str) -> Column:
+        return reduce(Column.__add__, (F.bit_count(F.col(one)[i].bitwiseAND(F.bitwise_not(F.col(other)[i]))) for i in range(SKETCH)))
+
+    close = (lacking("sketch", "hub_sketch") <= F.col("size") - needed) & (lacking("hub_sketch", "sketch") <= F.col("hub_size") - needed)
+    apart = (F.col("group") == F.col("band")) & (F.col("label") != F.col("hub_label"))
+    met = left.withColumnRenamed("band", "group").join(hubs, apart & (common >= needed) & close)
+    ends = F.struct("node", "label"), F.struct(F.col("hub_node").alias("node"), F.col("hub_label").alias("label"))
+    pairs = met.select(F.greatest(*ends).alias("one"), F.least(*ends).alias("other")).distinct()
+    return pairs.select("one.node", F.col("other.node").alias("hub"), "one.label", F.col("other.label").alias("hub_label"))
 
 
 def classes(rows: DataFrame, documents: DataFrame) -> DataFrame:
@@ -229,7 +282,7 @@ def classes(rows: DataFrame, documents: DataFrame) -> DataFrame:
     open_groups = stored(banded.join(shared.select("band", "hub"), "band"), "bands")
 
     candidates = nodes.join(open_groups.select("node").distinct(), "node", "left_semi").select("key", "node")
-    keyed = documents.select(row_key().alias("key"), "text")
+    keyed = probably_in(documents.select(row_key().alias("key"), "text"), candidates)
     runs = stored(keyed.join(candidates, "key").dropDuplicates(["key"]).select("node", word_runs("text").alias("runs")), "runs")
 
     # First each text meets the smallest hub of its groups, which settles nearly all of them.
@@ -239,17 +292,17 @@ def classes(rows: DataFrame, documents: DataFrame) -> DataFrame:
     if left.isEmpty():
         return labels
     sides = rarest_groups(runs.join(left.select("node").distinct(), "node"))
-    while True:
+    for most in (HUBS, MORE_HUBS * HUBS, None):
         left = undecided(sides, labels)
         if left.isEmpty():
-            return labels
-        chosen = next_hubs(left)
+            break
+        chosen = next_hubs(left, most)
         found = verified(promising(left, chosen), runs)
         # These texts have met all others that they could be similar to, so the next round goes on without them.
         sides = left.select(*sides.columns).join(chosen, "node", "left_anti")
         if not found.isEmpty():
-            links = links.union(found)
-            labels = components(links)
+            labels = merged(labels, found)
+    return labels
 
 
 def row_key() -> Column:
