@@ -160,6 +160,15 @@ def test_wanted_keys_are_all_found(spark):
     assert set(range(-3000, 3000, 10)) <= set(found) and len(found) < 700
 
 
+def test_edges_of_common_passages_stay_whole_spans(spark, words, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "TOGETHER", 0)
+    passage = " ".join(words[:60])
+    texts = [f"{' '.join(words[50 * i : 50 * i + 40])} {passage} {' '.join(words[50 * i + 2000 : 50 * i + 2040])}" for i in range(2, 12)]
+    frame = rows(spark, texts).select(F.col("doc_id").alias("key"), "text")
+    found = repeated_passages.repeated_windows(frame).where("end - first > 0").collect()
+    assert sum(row.end - row.first for row in found) >= 10 * (len(passage) - 199) > 4 * len(found)
+
+
 @pytest.mark.parametrize("together", [0, 2000])
 def test_repeated_windows_are_removed_exactly(spark, words, monkeypatch, together):
     monkeypatch.setattr(repeated_passages, "TOGETHER", together)

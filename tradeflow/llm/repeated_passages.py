@@ -10,13 +10,14 @@ remain are exactly the repeated windows. The digits are:
 2. All bytes of the run. Runs that are equal as a whole repeat in every window.
 3. Only for the other runs of a shared anchor, at the edges of longer passages: the windows
    themselves, 40 bytes at a time. An anchor with very many different runs, such as the edge
-   of a passage that a third of the documents hold, has its windows counted one by one
-   instead, so that no task gets them all.
+   of a passage that a third of the documents hold, has its runs cut into smaller and smaller
+   blocks of windows that are counted instead, so that no task gets them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import sha256
 
 import numpy as np
@@ -36,6 +37,7 @@ CHUNK = 1 << 20
 PLACE = np.uint64((1 << 24) - 1)
 SORTED_ROWS = 4096
 TOGETHER = 2000
+BLOCKS = (64, 8, 1)
 
 
 def grams(data: np.ndarray, doublings: int) -> np.ndarray:
@@ -166,26 +168,50 @@ def sorted_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield repeated(pa.Table.from_batches(waiting))
 
 
-def counted_windows(strings: DataFrame) -> DataFrame:
-    """The same spans for anchors with very many runs: windows are counted by two hashes of all their bytes."""
+def blocks(strings: DataFrame, size: int) -> DataFrame:
+    """``strings`` cut into blocks of up to ``size`` windows, at the same distances from the anchor in all texts.
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``outer`` is a digest of all bytes of a block, ``inner`` one of those that any window of
+    a block at this distance has.
+    """
+    names = ["key", "whole", "first", "end", "place", "bytes"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
-                rows = pa.Table.from_batches([batch.slice(at, 1024)])
-                row, place, group, digits = windows(rows)
-                other = ~group
-                for digit in range(0, LENGTH, DIGIT):
-                    group = mixed(group * np.uint64(3) + digits[place + digit])
-                    other = mixed(other * np.uint64(5) ^ digits[place + digit])
-                lengths = rows["end"].to_numpy() - rows["first"].to_numpy() + LENGTH - 1
-                first = rows["first"].to_numpy()[row] + place - (np.cumsum(lengths) - lengths)[row]
-                columns = [group.view(np.int64), other.view(np.int64), rows["key"].to_numpy()[row], first, rows["whole"].to_numpy()[row]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["one", "two", "key", "first", "whole"])
-
-    each = strings.mapInArrow(listed, "one long, two long, key long, first long, whole boolean")
-    often = each.groupBy("one", "two").agg(F.count("*").alias("times")).where("times > 1")
-    return each.where("not whole").join(often, ["one", "two"]).select("key", "first", (F.col("first") + 1).alias("end"))
+                rows = []
+                for key, whole, first, end, place, data in zip(*(c.to_pylist() for c in batch.slice(at, 1024).columns), strict=True):
+                    for number in range((place - end + 1) // size, (place - first) // size + 1):
+                        last = place - number * size
+                        start, stop = max(first, last - size + 1), min(end, last + 1)
+                        part, shared = data[start - first : stop - first + LENGTH - 1], data[last - first : last - size + 1 - first + LENGTH]
+                        digests = xxhash.xxh3_128_digest(part), xxhash.xxh3_128_digest(shared)
+                        rows.append((key, whole, start, stop, place, part, *digests))
+                yield pa.RecordBatch.from_pylist([dict(zip(made.names, row, strict=True)) for row in rows], made)
+
+    kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    made = pa.schema(list(zip([*names, "outer", "inner"], kinds, strict=True)))
+    schema = "key long, whole boolean, first long, end long, place long, bytes binary, outer binary, inner binary"
+    return strings.select(names).mapInArrow(cut, schema)
+
+
+def counted_windows(strings: DataFrame) -> list[DataFrame]:
+    """The same spans for anchors with very many runs, by counts of equal blocks of windows.
+
+    All windows of a block repeat if the whole block does, and none does if the bytes that they
+    share occur once. Only the other blocks are cut further, down to single windows.
+    """
+    found: list[DataFrame] = []
+    for size in BLOCKS:
+        if strings.isEmpty():
+            break
+        cut = stored(blocks(strings, size), "blocks")
+        kinds = cut.groupBy("inner", "outer").agg(F.count("*").alias("times"), F.min("key").alias("least"))
+        several = kinds.groupBy("inner").agg(F.count("*").alias("kinds"), F.sum("times").alias("total")).where("total > 1")
+        shared = stored(cut.join(kinds.join(several, "inner"), ["inner", "outer"]), "shared-blocks")
+        found.append(shared.where("times > 1 and not whole").select("key", "first", "end"))
+        strings = shared.where("kinds > 1 and (times = 1 or key = least)").withColumn("whole", F.expr("whole or times > 1"))
+    return found
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
@@ -203,9 +229,9 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     parts = [
         shared.where("whole").select("key", "first", "end"),
         few.mapInArrow(sorted_windows, "key long, first long, end long"),
-        counted_windows(strings.where(F.col("kinds") > TOGETHER)),
+        *counted_windows(strings.where(F.col("kinds") > TOGETHER)),
     ]
-    return parts[0].union(parts[1]).union(parts[2])
+    return reduce(DataFrame.union, parts)
 
 
 def with_removed(documents: DataFrame, name: str = "removed") -> DataFrame:
