@@ -140,7 +140,8 @@ def test_few_copies_below_the_limit_are_compared(spark, words):
     runs = rows(spark, texts).select(F.col("doc_id").alias("node"), near_duplicates.word_runs("text").alias("runs"))
     left = near_duplicates.undecided(near_duplicates.rarest_groups(runs), runs.limit(0).select("node", F.col("node").alias("label")))
     assert left.select("node").distinct().count() == 30
-    assert near_duplicates.promising(left, left.select("node").distinct()).count() < 45
+    sketches = runs.select("node", near_duplicates.sketched("runs").alias("sketch"))
+    assert near_duplicates.promising(left, left.select("node").distinct(), sketches).count() < 45
 
 
 def test_classes_join_by_one_link_each(spark, monkeypatch):

@@ -112,6 +112,17 @@ def word_runs(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.binary())
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def sketched(runs: pa.Array) -> pa.Array:
+    """A bit for each of a text's :func:`word_runs`; some share one."""
+    found = []
+    for one in runs:
+        bits = np.zeros(64 * SKETCH, np.uint8)
+        bits[(np.frombuffer(one.as_buffer(), np.uint64) >> np.uint64(40)) % np.uint64(len(bits))] = 1
+        found.append(np.packbits(bits).view(np.int64))
+    return pa.array(found, pa.list_(pa.int64()))
+
+
 def alike(one: np.ndarray, other: np.ndarray) -> bool:
     """Whether two texts' :func:`word_runs` reach :data:`SIMILARITY` (weighted Jaccard)."""
     small, large = sorted((one, other), key=len)
@@ -131,8 +142,7 @@ def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
 def rarest_groups(runs: DataFrame) -> DataFrame:
     """A group (``band``) for each run of words that is among the rarest of several texts (``node``).
 
-    ``at`` is the run's place in the text's order of rarity, ``size`` the text's number of runs,
-    and ``sketch`` has a bit for each of them.
+    ``at`` is the run's place in the text's order of rarity, and ``size`` the text's number of runs.
     A similar text shares at least :data:`SIMILARITY` of a text's runs, so it has one of any
     selection of more than the rest. The order by rarity is the same for all texts; it comes
     from counts of hashed runs, a table of fixed size.
@@ -150,25 +160,17 @@ def rarest_groups(runs: DataFrame) -> DataFrame:
     times = np.zeros(PLACES, np.int64)
     times[sums["place"]] = sums["times"]
 
-    longs = T.ArrayType(T.LongType())
-
-    @F.arrow_udf(T.StructType([T.StructField("bands", longs), T.StructField("sketch", longs)]))
+    @F.arrow_udf(T.ArrayType(T.LongType()))
     def rarest(column: pa.Array) -> pa.Array:
-        found, sketches = [], []
+        found = []
         for one in column:
             keys = np.frombuffer(one.as_buffer(), np.uint64)
             order = np.lexsort((keys, times[(keys % np.uint64(PLACES)).astype(np.int64)]))
-            first = keys[order[: len(keys) - int(np.ceil(SIMILARITY * len(keys) - 1e-9)) + 1]]
-            bits = np.zeros(64 * SKETCH, np.uint8)
-            bits[(keys >> np.uint64(40)) % np.uint64(len(bits))] = 1
-            found.append(first.view(np.int64))
-            sketches.append(np.packbits(bits).view(np.int64))
-        columns = [pa.array(x, pa.list_(pa.int64())) for x in (found, sketches)]
-        return pa.StructArray.from_arrays(columns, ["bands", "sketch"])
+            found.append(keys[order[: len(keys) - int(np.ceil(SIMILARITY * len(keys) - 1e-9)) + 1]].view(np.int64))
+        return pa.array(found, pa.list_(pa.int64()))
 
     size = (F.length("runs") / 8).cast("int")
-    made = runs.select("node", size.alias("size"), rarest("runs").alias("made"))
-    listed = stored(made.select("node", "size", "made.sketch", F.posexplode("made.bands").alias("at", "band")), "rarest")
+    listed = stored(runs.select("node", size.alias("size"), F.posexplode(rarest("runs")).alias("at", "band")), "rarest")
     several = listed.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1").select("band")
     return listed.join(several, "band")
 
@@ -245,7 +247,7 @@ def next_hubs(left: DataFrame, most: int | None) -> DataFrame:
     return stored(outside.withColumn("place", place).where(F.col("place") <= most).select("node"), "hubs")
 
 
-def promising(left: DataFrame, chosen: DataFrame) -> DataFrame:
+def promising(left: DataFrame, chosen: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs (node, hub) of each chosen text and those of other classes in its groups, if they can be similar.
 
     Each has the two texts' classes, ``label`` and ``hub_label``.
@@ -257,6 +259,7 @@ def promising(left: DataFrame, chosen: DataFrame) -> DataFrame:
     Each bit that only one sketch has is a run that the other text lacks, and a similar text
     lacks few.
     """
+    left = left.join(sketches, "node")
     names = "node", "label", "at", "size", "sketch"
     hubs = left.join(chosen, "node").select("band", *(F.col(name).alias(f"hub_{name}") for name in names))
     common = F.least(F.col("size") - F.col("at"), F.col("hub_size") - F.col("hub_at"))
@@ -291,13 +294,14 @@ def classes(rows: DataFrame, documents: DataFrame) -> DataFrame:
     left = undecided(open_groups.select("band", "node"), labels)
     if left.isEmpty():
         return labels
-    sides = rarest_groups(runs.join(left.select("node").distinct(), "node"))
+    open_runs = runs.join(left.select("node").distinct(), "node")
+    sides, sketches = rarest_groups(open_runs), stored(open_runs.select("node", sketched("runs").alias("sketch")), "sketches")
     for most in (HUBS, MORE_HUBS * HUBS, None):
         left = undecided(sides, labels)
         if left.isEmpty():
             break
         chosen = next_hubs(left, most)
-        found = verified(promising(left, chosen), runs)
+        found = verified(promising(left, chosen, sketches), runs)
         # These texts have met all others that they could be similar to, so the next round goes on without them.
         sides = left.select(*sides.columns).join(chosen, "node", "left_anti")
         if not found.isEmpty():
