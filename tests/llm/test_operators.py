@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
+import json
 import zlib
 from collections import Counter
 
@@ -12,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradeflow.llm import adaptive_scan, bit_sliced, language_id, licences, mixing, near_duplicates, pages, repeated_passages
-from tradeflow.llm.bpe import WordBpe, round_trip_digests
+from tradeflow.llm.bpe import WordBpe, encoded, round_trip_digests
 from tradeflow.llm.shared import scratch, tokenizer, tokenizer_spec
 from tradeflow.llm.token_files import Shard, ShardWriter, id_width, pack, token_index, unpack, write_token_files
 from tradeflow.llm.word_hashes import word_hashes
@@ -71,6 +73,21 @@ def test_backtracking_gives_the_merges_of_the_library(spark):
     assert frame.select(round_trip_digests(frame.text, spec).alias("x")).where("x.n_tokens = 0").count() == 3
 
 
+def test_no_encoder_stays_after_its_tasks(spark):
+    read = json.loads(tokenizer_spec("word_bpe_49k.json"))
+    read["added_tokens"][-1]["content"] = "<|only here|>"
+    frame = rows(spark, [*ODD_TEXTS, "<|only here|>"]).repartition(4)
+    ids = [row.ids for row in frame.select(encoded(frame.text, json.dumps(read)).alias("ids")).collect()]
+    assert [read["added_tokens"][-1]["id"]] in ids and len(ids) == 8
+
+    @F.arrow_udf("boolean")
+    def left(texts: pa.Array) -> pa.Array:
+        found = any(type(one).__name__ == "WordBpe" and "<|only here|>" in one.special for one in gc.get_objects())
+        return pa.array([found] * len(texts))
+
+    assert frame.where(left("text")).count() == 0
+
+
 def test_every_character_is_split_as_in_the_library():
     spec = tokenizer_spec("word_bpe_49k.json")
     library, own = tokenizer(spec), WordBpe(spec)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 
@@ -161,14 +162,19 @@ def word_bpe(spec: str) -> WordBpe:
 
 
 def encoded(text: Column, spec: str) -> Column:
-    """The ids of ``text`` (null: none) as an array of integers."""
+    """The ids of ``text`` (null: none) as an array of integers.
+
+    The encoder and the words it knows go when a task ends, as Python workers outlive tasks and
+    other steps need the memory.
+    """
 
     @F.arrow_udf(T.ArrayType(T.IntegerType(), False))
-    def ids(texts: pa.Array) -> pa.Array:
-        encoder = word_bpe(spec)
-        found = [encoder.encode(text.as_py() or "") for text in texts]
-        ends = np.cumsum([0, *(len(one) // 4 for one in found)]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(found), "<i4")))
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = WordBpe(spec)
+        for texts in batches:
+            found = [encoder.encode(text.as_py() or "") for text in texts]
+            ends = np.cumsum([0, *(len(one) // 4 for one in found)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(found), "<i4")))
 
     return ids(text)
 

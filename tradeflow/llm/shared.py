@@ -22,7 +22,7 @@ FRACTIONS = "".join(c for c in map(chr, range(0x80, 0x20000)) if unicodedata.cat
 UNUSUAL = frozenset(FRACTIONS + "\x1c\x1d\x1e\x1f")
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Batches of texts that go to Python, small enough for executors with little memory.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000", "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20)}
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000", "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
