@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 import hashlib
 import json
+import os
 import zlib
 from collections import Counter
 
@@ -161,6 +162,29 @@ def test_few_copies_below_the_limit_are_compared(spark, words):
     assert near_duplicates.promising(left, left.select("node").distinct(), sketches).count() < 45
 
 
+def test_only_runs_of_paired_texts_are_moved_and_kept(spark, words, monkeypatch):
+    def recorded(df, name):
+        made[name] = stored(df, name)
+        return made[name]
+
+    made, moved, stored, probably_in = {}, [], near_duplicates.stored, near_duplicates.probably_in
+    monkeypatch.setattr(near_duplicates, "stored", recorded)
+    monkeypatch.setattr(near_duplicates, "probably_in", lambda *both: moved.append(probably_in(*both)) or moved[-1])
+    runs = rows(spark, [" ".join(words[20 * i : 20 * i + 100]) for i in range(100)])
+    runs = runs.select(F.col("doc_id").alias("node"), near_duplicates.word_runs("text").alias("runs"))
+    pairs = spark.createDataFrame([(1, 2), (3, 3)], "node long, hub long")
+    assert [tuple(row) for row in near_duplicates.verified(pairs, runs).collect()] == [(3, 3)]
+    assert [frame.count() for frame in moved] == [2, 2]
+
+    # All texts share a band, and no two are similar, so some groups stay open.
+    alike = F.struct(F.unhex(F.md5("text")).alias("words"), F.array(F.lit(1).cast("long")).alias("bands"))
+    monkeypatch.setattr(near_duplicates, "signed", lambda _: alike)
+    texts = [" ".join(words[:60] + words[100 * i : 100 * i + 60]) for i in range(1, 6)]
+    assert near_duplicates.duplicate_classes(rows(spark, texts)).select("class_id").distinct().count() == 5
+    kept = {name for name, frame in made.items() if any(os.path.exists(file.removeprefix("file:").replace("///", "/")) for file in frame.inputFiles())}
+    assert "open-runs" in kept and not {"nodes", "runs"} & kept
+
+
 def test_classes_join_by_one_link_each(spark, monkeypatch):
     followed = []
     components = near_duplicates.components

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.llm.shared import free_name, stored, table
+from tradeflow.llm.shared import forget, free_name, stored, table
 from tradeflow.llm.word_hashes import mixed, sequences, word_hashes
 
 WORDS = 5
@@ -190,9 +190,18 @@ def probably_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, runs: DataFrame) -> DataFrame:
-    """The ``pairs`` whose texts, ``node`` and ``hub``, are similar."""
-    joined = pairs.join(runs, "node").join(runs.toDF("hub", "hub_runs"), "hub").where(similar("runs", "hub_runs"))
-    return stored(joined.select(pairs.columns), "similar")
+    """The ``pairs`` whose texts, ``node`` and ``hub``, are similar.
+
+    A text's runs take far more room than a pair. So the pairs are complete, and what it took to
+    find them is freed, before the runs move, and only those of texts in a pair do.
+    """
+    pairs, keyed = stored(pairs, "pairs"), runs.withColumn("key", F.xxhash64("node"))
+
+    def paired(name: str) -> DataFrame:
+        return probably_in(keyed, pairs.select(F.xxhash64(name).alias("key"))).select(F.col("node").alias(name), "runs")
+
+    joined = pairs.join(paired("node"), "node").join(paired("hub").withColumnRenamed("runs", "hub_runs"), "hub")
+    return stored(joined.where(similar("runs", "hub_runs")).select(pairs.columns), "similar")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -287,6 +296,7 @@ def classes(rows: DataFrame, documents: DataFrame) -> DataFrame:
     candidates = nodes.join(open_groups.select("node").distinct(), "node", "left_semi").select("key", "node")
     keyed = probably_in(documents.select(row_key().alias("key"), "text"), candidates)
     runs = stored(keyed.join(candidates, "key").dropDuplicates(["key"]).select("node", word_runs("text").alias("runs")), "runs")
+    forget(nodes)
 
     # First each text meets the smallest hub of its groups, which settles nearly all of them.
     links = verified(open_groups.groupBy("node").agg(F.min("hub").alias("hub")).where("node != hub"), runs)
@@ -294,14 +304,15 @@ def classes(rows: DataFrame, documents: DataFrame) -> DataFrame:
     left = undecided(open_groups.select("band", "node"), labels)
     if left.isEmpty():
         return labels
-    open_runs = runs.join(left.select("node").distinct(), "node")
+    open_runs = stored(runs.join(left.select("node").distinct(), "node"), "open-runs")
+    forget(runs)
     sides, sketches = rarest_groups(open_runs), stored(open_runs.select("node", sketched("runs").alias("sketch")), "sketches")
     for most in (HUBS, MORE_HUBS * HUBS, None):
         left = undecided(sides, labels)
         if left.isEmpty():
             break
         chosen = next_hubs(left, most)
-        found = verified(promising(left, chosen, sketches), runs)
+        found = verified(promising(left, chosen, sketches), open_runs)
         # These texts have met all others that they could be similar to, so the next round goes on without them.
         sides = left.select(*sides.columns).join(chosen, "node", "left_anti")
         if not found.isEmpty():
