@@ -6,6 +6,7 @@ import gc
 import hashlib
 import json
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tradeflow.llm import adaptive_scan, bit_sliced, language_id, licences, mixing, near_duplicates, pages, repeated_passages
 from tradeflow.llm.bpe import WordBpe, encoded, round_trip_digests
 from tradeflow.llm.shared import scratch, tokenizer, tokenizer_spec
-from tradeflow.llm.token_files import Shard, ShardWriter, id_width, pack, token_index, unpack, write_token_files
+from tradeflow.llm.token_files import WORDS, Shard, ShardWriter, id_width, pack, token_index, unpack, write_token_files
 from tradeflow.llm.word_hashes import word_hashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, key string"
@@ -98,6 +99,21 @@ def test_every_character_is_split_as_in_the_library():
     assert not wrong
 
 
+def test_texts_with_rare_characters_are_split_as_fast_as_others():
+    text = "Half of it (\u00bd) is here, the other half isn't. " * 4000
+
+    def seconds(split) -> float:
+        times = []
+        for _ in range(5):
+            start = time.process_time()
+            split(text)
+            times.append(time.process_time() - start)
+        return min(times)
+
+    assert WORDS.split(text) == WORDS.exact.findall(text)
+    assert seconds(WORDS.split) < 0.85 * seconds(WORDS.exact.findall)
+
+
 def test_vectors_of_all_sizes_are_searched_in_several_lists(spark, monkeypatch):
     monkeypatch.setattr(adaptive_scan, "LIST_ROWS", 250)
     monkeypatch.setattr(adaptive_scan, "BLOCK_ROWS", 100)

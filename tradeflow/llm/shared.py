@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeflow.session import checkpoint_dir
 
 WORDS_KEPT = 300_000
-# Numbers that \d lacks though \w has them, and controls that \s has though they aren't white space.
+# Numbers that \d lacks though \w has them.
 FRACTIONS = "".join(c for c in map(chr, range(0x80, 0x20000)) if unicodedata.category(c) in ("No", "Nl"))
-UNUSUAL = frozenset(FRACTIONS + "\x1c\x1d\x1e\x1f")
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Batches of texts that go to Python, small enough for executors with little memory.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000", "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
@@ -108,23 +107,29 @@ def tokenizer(spec: str):
 class WordSplitter:
     """Splits texts by a pattern in which LETTER, NUMBER, SYMBOL and SPACE stand for Unicode's classes.
 
-    The standard library's own classes say the same of nearly all texts, and much faster.
+    Up to U+FFFF the classes are listed by character, which the regex engine looks up in a table.
+    That is much faster than asking for the properties of each character.
     """
 
     def __init__(self, pattern: str) -> None:
-        usual = {"LETTER": r"[^\W\d_]", "NUMBER": r"\d", "SYMBOL": r"(?:[^\w\s]|_)", "SPACE": r"\s"}
-        exact = {
+        classes = {
             "LETTER": rf"[^\W\d_{FRACTIONS}]",
             "NUMBER": rf"[\d{FRACTIONS}]",
             "SYMBOL": r"(?:[^\w\s]|[_\x1c-\x1f])",
             "SPACE": r"[^\S\x1c-\x1f]",
         }
-        self.usual, self.exact = (
-            re.compile(re.sub("[A-Z]{5,}", lambda name: classes[name[0]], pattern)) for classes in (usual, exact)
-        )
+        listed = {name: self.listed(kind) for name, kind in classes.items()}
+        self.listing, self.exact = (re.compile(re.sub("[A-Z]{5,}", lambda name: kinds[name[0]], pattern)) for kinds in (listed, classes))
+
+    @staticmethod
+    def listed(kind: str) -> str:
+        """The characters up to U+FFFF that ``kind`` matches."""
+        runs = re.findall(f"{kind}+", "".join(map(chr, range(0x10000))))
+        return "[" + "".join(rf"\u{ord(run[0]):04x}-\u{ord(run[-1]):04x}" for run in runs) + "]"
 
     def split(self, text: str) -> list[str]:
-        return (self.usual if UNUSUAL.isdisjoint(set(text)) else self.exact).findall(text)
+        short = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
+        return (self.listing if short else self.exact).findall(text)
 
 
 class WordIds(dict):

@@ -42,7 +42,7 @@ HEADER = struct.Struct("<8sIIQQQ")
 MAGIC = b"TOKPACK1"
 BLOCK_IDS = 1 << 16
 SHARD_IDS = 1 << 25
-WORDS = WordSplitter("'s|'t|'re|'ve|'m|'ll|'d| ?LETTER+| ?NUMBER+| ?SYMBOL+|SPACE+(?=SPACE|\\Z)|SPACE+")
+WORDS = WordSplitter(" ?LETTER+|'s|'t|'re|'ve|'m|'ll|'d| ?NUMBER+| ?SYMBOL+|SPACE+(?=SPACE|\\Z)|SPACE+")
 
 
 def id_width(vocabulary: int) -> int:
@@ -83,11 +83,16 @@ class ByteBpe:
         self.library = tokenizer(spec)
         self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.characters = byte_characters()
+        self.space = chr(self.characters[ord(" ")])
+        self.model = self.library.model
         self.words = WordIds(self.encode_word)
 
     def encode_word(self, word: str) -> list[int]:
-        symbols = word.encode().decode("latin-1").translate(self.characters)
-        return [token.id for token in self.library.model.tokenize(symbols)]
+        if word.isascii() and word.isprintable():  # of these, only the space has another character
+            symbols = word.replace(" ", self.space)
+        else:
+            symbols = word.encode().decode("latin-1").translate(self.characters)
+        return [token.id for token in self.model.tokenize(symbols)]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``, as the library's own ``encode`` without added special tokens gives them."""
