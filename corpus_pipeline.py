@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm import bpe, language_id, mixing, near_duplicates, repeated_passages
-from tradeflow.llm.shared import free_name, small_batches, stored, table, tokenizer_spec
+from tradeflow.llm.shared import free_name, lean_workers, small_batches, stored, table, tokenizer_spec
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language of the corpus; those without letters or far from all languages go.
 
     If no document names its language, there is nothing to compare with, and all stay. The
-    session goes on with small batches of texts.
+    session goes on with small batches of texts, and with Python workers that keep no freed memory.
     """
     small_batches(spark)
+    lean_workers(spark)
     model = language_id.fit(docs)
     return docs.where(~language_id.identified(F.col("text"), model)["rejected"]) if model.languages else docs
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -40,3 +44,22 @@ def test_all_stages_with_odd_rows_and_clashing_columns(spark, tmp_path, texts, l
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_workers_give_freed_memory_back(spark, texts):
+    frame = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string").coalesce(1)
+    corpus_pipeline.known_language(spark, frame, "").count()
+
+    @F.arrow_udf("long")
+    def kept(column: pa.Array) -> pa.Array:
+        def resident() -> int:
+            with open("/proc/self/statm") as read:
+                return int(read.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+        before = resident()
+        for _ in range(3):
+            block = np.ones(29 << 20, np.uint8)
+            del block
+        return pa.array([resident() - before] * len(column))
+
+    assert frame.select(F.max(kept("text"))).first()[0] < 16 << 20

@@ -22,6 +22,13 @@ FRACTIONS = "".join(c for c in map(chr, range(0x80, 0x20000)) if unicodedata.cat
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Batches of texts that go to Python, small enough for executors with little memory.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000", "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+#: The environment of Python workers that give freed memory back to the system, as they outlive their tasks.
+LEAN_WORKERS = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_ARENA_MAX": "2",
+    "MALLOC_MMAP_THRESHOLD_": str(1 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(1 << 20),
+}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,6 +61,11 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def lean_workers(spark: SparkSession) -> None:
+    """Use :data:`LEAN_WORKERS` for the Python functions that this session describes from now on."""
+    spark.sparkContext.environment.update(LEAN_WORKERS)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores before it if ``df`` has such a column."""
     taken = {column.lower() for column in df.columns}
